@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 # Colours of the published trip files.
 TRIP_COLORS = ("yellow", "green", "fhv")
 
-# Name of a monthly trip file: colour, four-digit year, two-digit month.
-FILE_NAME_PATTERN = r"^([a-z]+)_tripdata_([0-9]{4})-([0-9]{2})\.csv(\.gz)?$"
+# Name of a monthly trip file: colour, four-digit year, two-digit month, then
+# the format suffix (``.csv.gz``, ``.csv`` or ``.parquet``).
+FILE_NAME_PATTERN = r"^([a-z]+)_tripdata_([0-9]{4})-([0-9]{2})(\.[A-Za-z0-9.]+)?$"
 
 
 def dataset_key(color: str | Column, year: str | Column, month: str | Column) -> Column:
