@@ -12,6 +12,8 @@ left out of the lake; no other row is dropped or changed.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -188,6 +190,43 @@ def csv_to_lake(
     return backfill_months(spark, [csv_path], lake_root, quarantine_dir, color, year, [month])
 
 
+# Hidden folder in the lake root recording months whose write has committed.
+COMMIT_LOG = "_committed_months"
+
+
+def committed_months(spark: SparkSession, lake_root: str, color: str, year: int) -> set[int]:
+    """Months of one colour and year recorded as fully written to the lake."""
+    log = f"{lake_root.rstrip('/')}/{COMMIT_LOG}"
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(log)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(fs_path):
+        return set()
+    rows = (
+        spark.read.parquet(log)
+        .filter((F.col("color") == color) & (F.col("year") == int(year)))
+        .select("month")
+        .distinct()
+        .collect()
+    )
+    return {int(r["month"]) for r in rows}
+
+
+def record_committed(spark: SparkSession, lake_root: str, color: str, year: int, counts: dict[int, int]) -> None:
+    """Append the months just committed (with their row counts) to the log."""
+    schema = T.StructType(
+        [
+            T.StructField("color", T.StringType(), False),
+            T.StructField("year", T.IntegerType(), False),
+            T.StructField("month", T.IntegerType(), False),
+            T.StructField("rows", T.LongType(), False),
+        ]
+    )
+    entries = [(color, int(year), int(m), int(n)) for m, n in counts.items()]
+    spark.createDataFrame(entries, schema).coalesce(1).write.mode("append").parquet(
+        f"{lake_root.rstrip('/')}/{COMMIT_LOG}"
+    )
+
+
 def backfill_months(
     spark: SparkSession,
     csv_paths: Sequence[str],
@@ -197,12 +236,37 @@ def backfill_months(
     year: int,
     months: Iterable[int],
     max_records_per_file: int = 0,
+    resume: bool = False,
 ) -> LakeWrite:
-    """Convert the monthly files of the listed months in one read and one write."""
+    """Convert the monthly files of the listed months in one read and one write.
+
+    With ``resume``, months the commit log already records are skipped, so a
+    job restarted after a stop writes only what the stopped run did not
+    commit; a stopped write leaves nothing visible, because partitions are
+    swapped in only when the job commits.
+    """
     months = sorted({int(m) for m in months})
+    skipped: list[int] = []
+    if resume:
+        done = committed_months(spark, lake_root, color, year)
+        skipped = [m for m in months if m in done]
+        months = [m for m in months if m not in done]
+        csv_paths = [p for p in csv_paths if file_month_of(p) in months]
+        if not months:
+            return LakeWrite(skipped_months=skipped)
     quarantine_times(spark, csv_paths, color, quarantine_dir)
     raw = read_trip_csv(spark, csv_paths, color)
     rows = to_lake_rows(raw, color).filter(
         (F.col("color") == color) & (F.col("year") == int(year)) & F.col("month").isin(months)
     )
-    return write_lake(rows, lake_root, color, year, months, max_records_per_file)
+    result = write_lake(rows, lake_root, color, year, months, max_records_per_file)
+    result.skipped_months = skipped
+    if resume:
+        record_committed(spark, lake_root, color, year, result.rows_per_month)
+    return result
+
+
+def file_month_of(path: str) -> int | None:
+    """Month in a monthly file's name, or None."""
+    m = re.search(r"_tripdata_[0-9]{4}-([0-9]{2})", path.rsplit("/", 1)[-1])
+    return int(m.group(1)) if m else None
