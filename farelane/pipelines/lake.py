@@ -71,6 +71,26 @@ def has_invalid_time(color: str) -> F.Column:
     return is_invalid_time_text(pickup) | is_invalid_time_text(dropoff)
 
 
+# Layout of the quarantine folder (partitioned by source_file).
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("line", T.LongType(), True),
+        T.StructField("column_name", T.StringType(), True),
+        T.StructField("raw_text", T.StringType(), True),
+        T.StructField("source_file", T.StringType(), True),
+    ]
+)
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Quarantined time values: source_file, line, column_name, raw_text."""
+    return (
+        spark.read.schema(QUARANTINE_SCHEMA)
+        .parquet(quarantine_dir)
+        .select("source_file", "line", "column_name", "raw_text")
+    )
+
+
 def write_quarantine(bad: DataFrame, quarantine_dir: str) -> None:
     """Replace the quarantined values of the files present in ``bad``."""
     (

@@ -15,7 +15,13 @@ from pyspark.sql import types as T
 
 from farelane.functions.keys import file_month
 from farelane.functions.timestamps import is_invalid_time_text, is_missing_time_text
-from farelane.pipelines.lake import invalid_time_values, parse_times, time_columns, write_quarantine
+from farelane.pipelines.lake import (
+    invalid_time_values,
+    parse_times,
+    read_quarantine,
+    time_columns,
+    write_quarantine,
+)
 from farelane.sources.monthly_files import read_header, read_trip_csv, read_trip_files
 from farelane.sources.tables import TEXT_SCHEMAS, parsed_schema
 
@@ -33,7 +39,7 @@ def timestamp_parse_quarantine(
         "source_file", "line", pickup, dropoff
     )
     write_quarantine(invalid_time_values(lines, color), quarantine_dir)
-    return spark.read.parquet(quarantine_dir).select("source_file", "line", "column_name", "raw_text")
+    return read_quarantine(spark, quarantine_dir)
 
 
 def head_preview(

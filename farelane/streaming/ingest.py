@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.keys import file_month, file_year
@@ -46,6 +47,44 @@ def file_stream(
     )
 
 
+def sink_schema(color: str) -> T.StructType:
+    """Rows appended by :func:`incremental_ingest`: parsed columns and source_file."""
+    return T.StructType(parsed_schema(color).fields + [T.StructField("source_file", T.StringType(), True)])
+
+
+def late_schema(color: str) -> T.StructType:
+    """Rows of the late and main sinks of :func:`late_row_split`."""
+    return T.StructType([T.StructField("source_file", T.StringType(), True)] + parsed_schema(color).fields)
+
+
+DAILY_SCHEMA = T.StructType(
+    [T.StructField("pickup_date", T.DateType(), True), T.StructField("trip_count", T.LongType(), True)]
+)
+
+AUDIT_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType(), True),
+        T.StructField("row_count", T.LongType(), True),
+        T.StructField("zero_count", T.LongType(), True),
+        T.StructField("missing_count", T.LongType(), True),
+        T.StructField("batch_id", T.LongType(), True),
+    ]
+)
+
+FIRST_SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("affiliated_base_number", T.StringType(), True),
+        T.StructField("first_file", T.StringType(), True),
+        T.StructField("first_pickup", T.TimestampNTZType(), True),
+    ]
+)
+
+
+def read_output(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read a job's output folder with its known schema (empty outputs included)."""
+    return spark.read.schema(schema).parquet(folder)
+
+
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     return query
@@ -195,7 +234,7 @@ def zero_passenger_audit(
 
 def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-file audit written by :func:`zero_passenger_audit`."""
-    return spark.read.parquet(out_dir).drop("batch_id")
+    return read_output(spark, out_dir, AUDIT_SCHEMA).drop("batch_id")
 
 
 def first_seen_bases(
