@@ -15,7 +15,7 @@ broadcast only when that count is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.sizing import broadcast_if_small
@@ -25,12 +25,16 @@ from farelane.session import checkpoint_root
 MAX_BROADCAST_SPLITS = 1_000_000
 
 
-def with_file_lines(scan: DataFrame, line: str = "line", path: str = "_file_path") -> DataFrame:
+def with_file_lines(
+    scan: DataFrame, line: str = "line", path: str = "_file_path", keep: Column | None = None
+) -> DataFrame:
     """Add the 0-based data-line position of each row within its file.
 
     ``scan`` must come straight from a file reader, with no filter or
     shuffle in between, so rows are still in file order. The file path is
-    kept in column ``path``.
+    kept in column ``path``. When only some rows are wanted (say, rows with
+    bad values), ``keep`` filters them after they are numbered and before
+    the join, so the join touches only those rows.
     """
     tagged = scan.select(
         "*",
@@ -49,7 +53,8 @@ def with_file_lines(scan: DataFrame, line: str = "line", path: str = "_file_path
     ).drop("_split_rows")
     checkpoint_root(scan.sparkSession)
     offsets = broadcast_if_small(offsets.checkpoint(eager=True), MAX_BROADCAST_SPLITS)
-    joined = tagged.join(offsets, [path, "_split_start"], "inner")
+    wanted = tagged.filter(keep) if keep is not None else tagged
+    joined = wanted.join(offsets, [path, "_split_start"], "inner")
     return joined.withColumn(
         line, F.col("_row_id") - F.col("_split_first_id") + F.col("_split_offset")
     ).drop("_split_start", "_row_id", "_split_first_id", "_split_offset")

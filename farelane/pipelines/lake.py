@@ -105,7 +105,7 @@ def quarantine_times(
     spark: SparkSession, paths: Sequence[str], color: str, quarantine_dir: str
 ) -> None:
     """Write every invalid time value of the files, with its line, to the quarantine."""
-    lines = read_trip_csv(spark, paths, color, with_lines=True)
+    lines = read_trip_csv(spark, paths, color, with_lines=True, keep=has_invalid_time(color))
     pickup, dropoff = time_columns(color)
     write_quarantine(invalid_time_values(lines.select("source_file", "line", pickup, dropoff), color), quarantine_dir)
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from farelane.functions.keys import file_month
 from farelane.functions.timestamps import is_invalid_time_text, is_missing_time_text
 from farelane.pipelines.lake import (
+    has_invalid_time,
     invalid_time_values,
     parse_times,
     read_quarantine,
@@ -35,9 +36,9 @@ def timestamp_parse_quarantine(
     """Write every invalid time value (file, line, column, raw text) to the
     quarantine folder and return what was written."""
     pickup, dropoff = time_columns(color)
-    lines = read_trip_csv(spark, paths, color, with_lines=True).select(
-        "source_file", "line", pickup, dropoff
-    )
+    lines = read_trip_csv(
+        spark, paths, color, with_lines=True, keep=has_invalid_time(color)
+    ).select("source_file", "line", pickup, dropoff)
     write_quarantine(invalid_time_values(lines, color), quarantine_dir)
     return read_quarantine(spark, quarantine_dir)
 

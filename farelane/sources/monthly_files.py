@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,12 +88,14 @@ def read_trip_csv(
     color: str,
     schema: T.StructType | None = None,
     with_lines: bool = False,
+    keep: Column | None = None,
 ) -> DataFrame:
     """Read monthly CSV files of one colour.
 
     Returns the schema's columns in schema order plus ``source_file`` (the
     file's name) and, when ``with_lines`` is set, ``line``: the 0-based
-    position of the row among its file's data lines.
+    position of the row among its file's data lines. ``keep`` (with
+    ``with_lines``) keeps only matching rows, filtered right after numbering.
     """
     target = schema or TEXT_SCHEMAS[color]
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
@@ -113,7 +115,7 @@ def read_trip_csv(
             .csv(files)
         )
         if with_lines:
-            df = with_file_lines(df, path="_file_path")
+            df = with_file_lines(df, path="_file_path", keep=keep)
         else:
             df = df.withColumn("_file_path", F.col("_metadata.file_path"))
         df = df.withColumn("source_file", base_name("_file_path")).drop("_file_path")

@@ -168,9 +168,10 @@ def daily_trip_counts(
 ) -> None:
     """Running trips per pickup day; rows without a valid pickup are ignored.
 
-    The counts are state kept in the checkpoint. Each batch rewrites the
-    result folder with the complete, current counts (one row per day), so a
-    replayed batch writes the same rows again.
+    The counts are state kept in the checkpoint. Each batch writes the
+    complete, current counts (one row per day) into its own ``batch_id=``
+    folder; a replayed batch rewrites only that folder, and
+    :func:`read_latest` returns the newest complete result.
     """
     pickup, _ = time_columns(color)
     days = (
@@ -181,18 +182,32 @@ def daily_trip_counts(
         .agg(F.count(F.lit(1)).alias("trip_count"))
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
     _run(
         days.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(_publish_complete(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _publish_complete(out_dir: str):
+    """foreachBatch writer of a complete result into the batch's own folder."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
+
+    return publish
+
+
+def read_latest(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    """The newest complete result written by a ``complete``-mode job."""
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+    df = spark.read.schema(with_batch).parquet(out_dir)
+    latest = df.agg(F.max("batch_id").alias("_latest"))
+    return df.join(latest, df["batch_id"] == latest["_latest"], "left_semi").drop("batch_id")
+
+
 def zero_passenger_audit(
     spark: SparkSession,
     watch_dir: str,
@@ -245,7 +260,8 @@ def first_seen_bases(
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
     """For each non-NULL affiliated base: the smallest file name holding it
-    and its earliest pickup, kept as state and republished per batch."""
+    and its earliest pickup, kept as state and republished per batch
+    (read it with :func:`read_latest`)."""
     stream = file_stream(spark, watch_dir, "fhv", max_files_per_trigger)
     firsts = (
         stream.filter(F.col("affiliated_base_number").isNotNull())
@@ -258,12 +274,9 @@ def first_seen_bases(
         .agg(F.min("source_file").alias("first_file"), F.min("pickup").alias("first_pickup"))
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-
     _run(
         firsts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(_publish_complete(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
