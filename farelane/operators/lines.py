@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.operators.sizing import broadcast_if_small
+from farelane.operators.sizing import broadcast_if_small, has_at_most
 from farelane.session import checkpoint_root
 
 # Splits (not rows) whose offsets are shipped to every task.
@@ -42,9 +42,10 @@ def with_file_lines(
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_row_id"),
     )
-    splits = tagged.groupBy(path, "_split_start").agg(
-        F.min("_row_id").alias("_split_first_id"), F.count(F.lit(1)).alias("_split_rows")
-    )
+    counts = [F.min("_row_id").alias("_split_first_id"), F.count(F.lit(1)).alias("_split_rows")]
+    if keep is not None:
+        counts.append(F.count_if(keep).alias("_split_kept"))
+    splits = tagged.groupBy(path, "_split_start").agg(*counts)
     earlier = Window.partitionBy(path).orderBy("_split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -52,8 +53,15 @@ def with_file_lines(
         "_split_offset", F.coalesce(F.sum("_split_rows").over(earlier), F.lit(0))
     ).drop("_split_rows")
     checkpoint_root(scan.sparkSession)
-    offsets = broadcast_if_small(offsets.checkpoint(eager=True), MAX_BROADCAST_SPLITS)
-    wanted = tagged.filter(keep) if keep is not None else tagged
+    offsets = offsets.checkpoint(eager=True)
+    wanted = tagged
+    if keep is not None:
+        # Only splits holding wanted rows are joined; with none, the plan is
+        # empty and the second scan is pruned away.
+        offsets = offsets.filter(F.col("_split_kept") > 0).drop("_split_kept")
+        none_wanted = has_at_most(offsets, 0)
+        wanted = tagged.filter(F.lit(False) if none_wanted else keep)
+    offsets = broadcast_if_small(offsets, MAX_BROADCAST_SPLITS)
     joined = wanted.join(offsets, [path, "_split_start"], "inner")
     return joined.withColumn(
         line, F.col("_row_id") - F.col("_split_first_id") + F.col("_split_offset")

@@ -162,10 +162,12 @@ def partition_by_day_clustered(
     and Parquet min/max statistics skip files of other keys.
     """
     with_day = trips.withColumn("pickup_date", calendar_date(ts))
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = with_day.repartitionByRange(n, "pickup_date", cluster, ts).sortWithinPartitions(
-        "pickup_date", cluster, ts
+    keys = ("pickup_date", cluster, ts)
+    # Without an explicit count, adaptive execution sizes the ranges from the data.
+    ranged = (
+        with_day.repartitionByRange(num_ranges, *keys) if num_ranges else with_day.repartitionByRange(*keys)
     )
+    laid_out = ranged.sortWithinPartitions(*keys)
     laid_out.write.mode("overwrite").format("parquet").partitionBy("pickup_date").saveAsTable(table)
     return spark.table(table)
 

@@ -10,6 +10,7 @@ schema (no inference pass); time columns stay text until parsed.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,19 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return [name.strip().strip('"') for name in first.lstrip("﻿").split(",")]
 
 
+# Headers read at once; each is one small read of a file's first line.
+HEADER_READ_THREADS = 16
+
+
+def read_headers(spark: SparkSession, paths: Iterable[str]) -> list[list[str]]:
+    """Headers of many files, read concurrently (only the first line of each)."""
+    paths = list(paths)
+    if len(paths) <= 1:
+        return [read_header(spark, p) for p in paths]
+    with ThreadPoolExecutor(max_workers=min(HEADER_READ_THREADS, len(paths))) as pool:
+        return list(pool.map(lambda p: read_header(spark, p), paths))
+
+
 def _schema_in_order(names: Sequence[str], schema: T.StructType, path: str) -> T.StructType:
     known = {f.name.lower(): f for f in schema.fields}
     unknown = [n for n in names if n.lower() not in known]
@@ -99,11 +113,9 @@ def read_trip_csv(
     """
     target = schema or TEXT_SCHEMAS[color]
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for p in paths:
-        header = read_header(spark, p)
-        if not header:
-            continue
-        groups[tuple(header)].append(p)
+    for p, header in zip(paths, read_headers(spark, paths)):
+        if header:
+            groups[tuple(header)].append(p)
     parts = []
     for header, files in groups.items():
         file_schema = _schema_in_order(header, target, files[0])
