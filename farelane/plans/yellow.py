@@ -68,22 +68,25 @@ GROUP BY source_file
 
 def late_row_report(trips: DataFrame) -> DataFrame:
     """Rows whose valid pickup falls outside the month named by their file,
-    counted per file and pickup month."""
-    parsed = trips.select(
-        "source_file",
-        parse_time_text(PICKUP).alias("_pickup"),
-        file_year("source_file").alias("_file_year"),
-        file_month("source_file").alias("_file_month"),
-    ).withColumns(
-        {"pickup_year": F.year("_pickup").cast("int"), "pickup_month": F.month("_pickup").cast("int")}
-    )
-    late = parsed.filter(
-        F.col("_pickup").isNotNull()
-        & ~((F.col("pickup_year") == F.col("_file_year")) & (F.col("pickup_month") == F.col("_file_month")))
+    counted per file and pickup month.
+
+    Rows are counted per (file, pickup month) first, parsing each time once;
+    the file's own month is then read from the name on that small result,
+    never per row.
+    """
+    per_month = (
+        trips.select("source_file", parse_time_text(PICKUP).alias("_pickup"))
+        .groupBy(
+            "source_file",
+            F.year("_pickup").cast("int").alias("pickup_year"),
+            F.month("_pickup").cast("int").alias("pickup_month"),
+        )
+        .agg(F.count(F.lit(1)).alias("trip_count"))
     )
-    return late.groupBy("source_file", "pickup_year", "pickup_month").agg(
-        F.count(F.lit(1)).alias("trip_count")
+    in_file_month = (F.col("pickup_year") == file_year("source_file")) & (
+        F.col("pickup_month") == file_month("source_file")
     )
+    return per_month.filter(F.col("pickup_year").isNotNull() & ~F.coalesce(in_file_month, F.lit(False)))
 
 
 LATE_ROW_REPORT_SQL = f"""
