@@ -290,3 +290,22 @@ def file_month_of(path: str) -> int | None:
     """Month in a monthly file's name, or None."""
     m = re.search(r"_tripdata_[0-9]{4}-([0-9]{2})", path.rsplit("/", 1)[-1])
     return int(m.group(1)) if m else None
+
+
+def lake_month_profile(
+    spark: SparkSession, lake_root: str, color: str, year: int | None = None
+) -> DataFrame:
+    """Per lake month and column: the month's rows and the column's missing values.
+
+    A publication check after a backfill: one aggregation pass over the
+    lake (per month, one missing count per column), unpivoted into one row
+    per month and column on the small result.
+    """
+    data_cols = [f.name for f in parsed_schema(color).fields]
+    counts = read_lake(spark, lake_root, color, year).groupBy("color", "year", "month").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in data_cols],
+    )
+    return counts.unpivot(
+        ["color", "year", "month", "row_count"], data_cols, "column_name", "missing_count"
+    )

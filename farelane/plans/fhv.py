@@ -258,6 +258,41 @@ GROUP BY affiliated_base_number
 """
 
 
+def fhv_base_hourly_peaks(fhv: DataFrame) -> DataFrame:
+    """Per base and pickup day, the busiest pickup hour and its trips.
+
+    Trips are counted per (base, day, hour) first, combined map-side, so a
+    dominant base is spread over its days and hours; the ranking window
+    then sees at most 24 rows per base and day. Ties go to the earliest hour.
+    """
+    per_hour = fhv.groupBy(
+        BASE,
+        calendar_date(PICKUP).alias("pickup_date"),
+        F.hour(PICKUP).alias("peak_hour"),
+    ).agg(F.count(F.lit(1)).alias("trip_count"))
+    w = Window.partitionBy(BASE, "pickup_date").orderBy(F.desc("trip_count"), F.asc("peak_hour"))
+    return (
+        per_hour.withColumn("_rank", F.row_number().over(w))
+        .filter("_rank = 1")
+        .select(BASE, "pickup_date", "peak_hour", "trip_count")
+    )
+
+
+FHV_BASE_HOURLY_PEAKS_SQL = """
+SELECT affiliated_base_number, pickup_date, peak_hour, trip_count FROM (
+  SELECT affiliated_base_number, pickup_date, peak_hour, trip_count,
+         ROW_NUMBER() OVER (PARTITION BY affiliated_base_number, pickup_date
+                            ORDER BY trip_count DESC, peak_hour ASC) AS rn
+  FROM (
+    SELECT affiliated_base_number, CAST(pickup_datetime AS DATE) AS pickup_date,
+           CAST(hour(pickup_datetime) AS INTEGER) AS peak_hour, CAST(COUNT(*) AS BIGINT) AS trip_count
+    FROM fhv_trips GROUP BY 1, 2, 3
+  ) AS h
+) AS r
+WHERE rn = 1
+"""
+
+
 # --- jobs over a root folder ------------------------------------------------
 
 
@@ -319,3 +354,7 @@ def fhv_base_daily_trip_counts_job(
 
 def fhv_base_activity_span_job(spark: SparkSession, root: str) -> DataFrame:
     return fhv_base_activity_span(_fhv(spark, root))
+
+
+def fhv_base_hourly_peaks_job(spark: SparkSession, root: str) -> DataFrame:
+    return fhv_base_hourly_peaks(_fhv(spark, root))

@@ -31,6 +31,7 @@ CASES = [
     (fhv.fhv_base_case_variants_job, fhv.FHV_BASE_CASE_VARIANTS_SQL),
     (fhv.fhv_base_daily_trip_counts_job, fhv.FHV_BASE_DAILY_TRIP_COUNTS_SQL),
     (fhv.fhv_base_activity_span_job, fhv.FHV_BASE_ACTIVITY_SPAN_SQL),
+    (fhv.fhv_base_hourly_peaks_job, fhv.FHV_BASE_HOURLY_PEAKS_SQL),
     (yellow.passenger_audit_by_file_job, yellow.PASSENGER_AUDIT_BY_FILE_SQL),
     (yellow.duplicate_row_audit_job, yellow.DUPLICATE_ROW_AUDIT_SQL),
     (yellow.late_row_report_job, yellow.LATE_ROW_REPORT_SQL),
