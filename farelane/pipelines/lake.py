@@ -23,10 +23,14 @@ from pyspark.sql import types as T
 
 from farelane.functions.keys import file_color, file_month, file_year
 from farelane.functions.timestamps import is_invalid_time_text, parse_time_text
-from farelane.sources.monthly_files import read_trip_csv
+from farelane.sources.monthly_files import largest_file_bytes, read_trip_csv
 from farelane.sources.tables import DROPOFF_COLUMN, PICKUP_COLUMN, parsed_schema
 
 PARTITION_COLUMNS = ("color", "year", "month")
+# A gzip file is read by a single task. Above this compressed size, rows are
+# spread over the cluster after the read so that parsing and Parquet encoding
+# of one large month do not stay on that one task.
+SPREAD_ABOVE_BYTES = 256 * 1024 * 1024
 # Parquet codec of the lake.
 LAKE_COMPRESSION = "gzip"
 
@@ -257,9 +261,13 @@ def backfill_months(
     months: Iterable[int],
     max_records_per_file: int = 0,
     resume: bool = False,
+    spread_partitions: int | None = None,
 ) -> LakeWrite:
     """Convert the monthly files of the listed months in one read and one write.
 
+    ``spread_partitions`` spreads rows over that many tasks after the read
+    (by default only when a file is larger than ``SPREAD_ABOVE_BYTES``).
+
     With ``resume``, months the commit log already records are skipped, so a
     job restarted after a stop writes only what the stopped run did not
     commit; a stopped write leaves nothing visible, because partitions are
@@ -279,6 +287,11 @@ def backfill_months(
     rows = to_lake_rows(raw, color).filter(
         (F.col("color") == color) & (F.col("year") == int(year)) & F.col("month").isin(months)
     )
+    if spread_partitions is None:
+        big = largest_file_bytes(spark, csv_paths) > SPREAD_ABOVE_BYTES
+        spread_partitions = spark.sparkContext.defaultParallelism if big else 0
+    if spread_partitions:
+        rows = rows.repartition(spread_partitions)
     result = write_lake(rows, lake_root, color, year, months, max_records_per_file)
     result.skipped_months = skipped
     if resume:

@@ -40,6 +40,15 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
 
 
+def largest_file_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
+    """Size in bytes of the largest of the files (0 for none)."""
+    sizes = [0]
+    for p in paths:
+        fs, hpath = _jvm_fs(spark, p)
+        sizes.append(int(fs.getFileStatus(hpath).getLen()))
+    return max(sizes)
+
+
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """Column names from the first line of a (possibly gzip) CSV file.
 

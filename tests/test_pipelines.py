@@ -167,3 +167,12 @@ def test_manifest_fetch_reports_each_file(spark, work):
         "yellow_tripdata_2019-02.csv.gz": ("no_url", 0),
         "yellow_tripdata_2019-03.csv.gz": ("failed", 0),
     }
+
+
+def test_spread_rows_give_the_same_lake(spark, work):
+    files, lake_root, quarantine = (os.path.join(work, p) for p in ("files", "lake", "quarantine"))
+    jan = _file(files, 1, JANUARY * 50)
+    lake.backfill_months(spark, [jan], lake_root, quarantine, "yellow", 2019, [1], spread_partitions=4)
+    rows = lake.read_lake(spark, lake_root, "yellow", 2019, [1])
+    assert rows.count() == 200
+    assert rows.select(F.input_file_name()).distinct().count() == 4
