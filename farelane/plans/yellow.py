@@ -86,7 +86,10 @@ def late_row_report(trips: DataFrame) -> DataFrame:
     in_file_month = (F.col("pickup_year") == file_year("source_file")) & (
         F.col("pickup_month") == file_month("source_file")
     )
-    return per_month.filter(F.col("pickup_year").isNotNull() & ~F.coalesce(in_file_month, F.lit(False)))
+    late = F.col("pickup_year").isNotNull() & ~F.coalesce(in_file_month, F.lit(False))
+    # Tied to the count so the test stays on the aggregated rows: pushed below
+    # the aggregation it would parse every time text again, per row.
+    return per_month.filter(F.when(F.col("trip_count") > 0, late).otherwise(F.lit(False)))
 
 
 LATE_ROW_REPORT_SQL = f"""
