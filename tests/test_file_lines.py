@@ -1,7 +1,8 @@
 """Line positions of CSV rows, checked against the order the rows were written.
 
 Plain files are cut into several splits (a tiny split size), gzip files
-are read whole; both must number every data line exactly once.
+are read whole; both must number every data line exactly once. The rows are
+generated for the test.
 """
 
 from __future__ import annotations
