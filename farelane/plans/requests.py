@@ -75,9 +75,9 @@ WHERE month BETWEEN 1 AND 12
 def load_request_expansion_job(
     spark: SparkSession, root: str, reject_dir: str | None = None
 ) -> DataFrame:
-    """Accepted monthly keys; rejects are written as Parquet to ``reject_dir``
-    (a fresh folder under the session's checkpoint root when not given)."""
+    """Accepted monthly keys; rejects are written as Parquet to ``reject_dir``,
+    which must not exist yet (a fresh folder under the session's checkpoint
+    root when not given)."""
     accepted, rejected = expand_load_requests(read_table(spark, root, LOAD_REQUESTS))
-    target = reject_dir or new_work_dir(spark, "load-request-rejects")
-    rejected.write.mode("overwrite").parquet(target)
+    rejected.write.parquet(reject_dir or new_work_dir(spark, "load-request-rejects"))
     return accepted
