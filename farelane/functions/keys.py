@@ -6,6 +6,8 @@ A monthly dataset is identified by ``(color, year, month)``. Its file is
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,12 @@ def file_month(file_name: str | Column) -> Column:
 
 
 def base_name(path: str | Column) -> Column:
-    """Last path segment of a file path or URI."""
+    """Last path segment of a file path or URI (a linear scan, no regex)."""
     c = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(c, r"([^/]+)$", 1)
+    return F.substring_index(c, "/", -1)
+
+
+def parse_file_name(name: str) -> tuple[str, int, int] | None:
+    """(color, year, month) of a monthly file name or path, or None."""
+    m = re.match(FILE_NAME_PATTERN, name.rstrip("/").rsplit("/", 1)[-1])
+    return (m.group(1), int(m.group(2)), int(m.group(3))) if m else None

@@ -12,8 +12,6 @@ left out of the lake; no other row is dropped or changed.
 
 from __future__ import annotations
 
-import re
-
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -21,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farelane.functions.keys import file_color, file_month, file_year
+from farelane.functions.keys import file_color, file_month, file_year, parse_file_name
 from farelane.functions.timestamps import is_invalid_time_text, parse_time_text
 from farelane.sources.monthly_files import largest_file_bytes, read_trip_csv
 from farelane.sources.tables import DROPOFF_COLUMN, PICKUP_COLUMN, parsed_schema
@@ -279,14 +277,13 @@ def backfill_months(
         done = committed_months(spark, lake_root, color, year)
         skipped = [m for m in months if m in done]
         months = [m for m in months if m not in done]
-        csv_paths = [p for p in csv_paths if file_month_of(p) in months]
         if not months:
             return LakeWrite(skipped_months=skipped)
+    # Keys are per file: files of other months are left out by name before
+    # anything is read, instead of testing every row.
+    csv_paths = [p for p in csv_paths if parse_file_name(p) in {(color, int(year), m) for m in months}]
     quarantine_times(spark, csv_paths, color, quarantine_dir)
-    raw = read_trip_csv(spark, csv_paths, color)
-    rows = to_lake_rows(raw, color).filter(
-        (F.col("color") == color) & (F.col("year") == int(year)) & F.col("month").isin(months)
-    )
+    rows = to_lake_rows(read_trip_csv(spark, csv_paths, color), color)
     if spread_partitions is None:
         big = largest_file_bytes(spark, csv_paths) > SPREAD_ABOVE_BYTES
         spread_partitions = spark.sparkContext.defaultParallelism if big else 0
@@ -299,12 +296,6 @@ def backfill_months(
     return result
 
 
-def file_month_of(path: str) -> int | None:
-    """Month in a monthly file's name, or None."""
-    m = re.search(r"_tripdata_[0-9]{4}-([0-9]{2})", path.rsplit("/", 1)[-1])
-    return int(m.group(1)) if m else None
-
-
 def lake_month_profile(
     spark: SparkSession, lake_root: str, color: str, year: int | None = None
 ) -> DataFrame:

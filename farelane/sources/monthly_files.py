@@ -137,9 +137,9 @@ def read_trip_csv(
         )
         if with_lines:
             df = with_file_lines(df, path="_file_path", keep=keep)
+            df = df.withColumn("source_file", base_name("_file_path")).drop("_file_path")
         else:
-            df = df.withColumn("_file_path", F.col("_metadata.file_path"))
-        df = df.withColumn("source_file", base_name("_file_path")).drop("_file_path")
+            df = df.withColumn("source_file", F.col("_metadata.file_name"))
         parts.append(_conform(df, target))
     if not parts:
         empty_schema = T.StructType(
