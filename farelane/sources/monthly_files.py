@@ -121,6 +121,7 @@ def read_trip_csv(
     ``with_lines``) keeps only matching rows, filtered right after numbering.
     """
     target = schema or TEXT_SCHEMAS[color]
+    paths = list(dict.fromkeys(paths))  # a file listed twice is read once
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for p, header in zip(paths, read_headers(spark, paths)):
         if header:
