@@ -176,3 +176,43 @@ def test_spread_rows_give_the_same_lake(spark, work):
     rows = lake.read_lake(spark, lake_root, "yellow", 2019, [1])
     assert rows.count() == 200
     assert rows.select(F.input_file_name()).distinct().count() == 4
+
+
+def test_lake_files_are_gzip_parquet_in_month_folders(spark, work):
+    files, lake_root, quarantine = (os.path.join(work, p) for p in ("files", "lake", "quarantine"))
+    lake.csv_to_lake(spark, _file(files, 1, JANUARY), lake_root, quarantine, "yellow", 2019, 1)
+    month_dir = os.path.join(lake_root, "color=yellow", "year=2019", "month=1")
+    data = [f for f in os.listdir(month_dir) if f.startswith("part-")]
+    assert data and all(f.endswith(".gz.parquet") for f in data)
+
+
+def test_day_partitions_are_clustered_and_pruned(spark, work):
+    import pyarrow.parquet as pq
+
+    rows = [
+        (f"2019-03-{d:02d} {h:02d}:00:00", base)
+        for d in (1, 2, 3)
+        for h in range(0, 24, 3)
+        for base in ("B3", "B1", None, "B2", "B1")
+    ]
+    trips = spark.createDataFrame(rows, "pu string, affiliated_base_number string").select(
+        F.col("pu").cast("timestamp_ntz").alias("pickup_datetime"), "affiliated_base_number"
+    )
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{os.path.join(work, 'wh')}'")
+    table = f"{db}.by_day"
+    stored = warehouse.partition_by_day_clustered(spark, trips, table, num_ranges=4)
+    assert stored.count() == len(rows)
+    table_dir = os.path.join(work, "wh", "by_day")
+    for day_dir in os.listdir(table_dir):
+        if not day_dir.startswith("pickup_date="):
+            continue
+        for name in os.listdir(os.path.join(table_dir, day_dir)):
+            if name.startswith("part-"):
+                bases = pq.read_table(os.path.join(table_dir, day_dir, name)).column("affiliated_base_number").to_pylist()
+                keyed = [(b is not None, b or "") for b in bases]
+                assert keyed == sorted(keyed), name
+    in_range = warehouse.bases_in_day_range(spark, table, "2019-03-02", "2019-03-02")
+    assert {r[0] for r in in_range.collect()} == {"B1", "B2", "B3", None}
+    read = spark.table(table).filter(F.col("pickup_date") == F.lit("2019-03-02").cast("date")).inputFiles()
+    assert read and all("pickup_date=2019-03-02" in f for f in read)
