@@ -1,0 +1 @@
+"""Column expressions shared by the queries: time-text parsing and dataset keys."""

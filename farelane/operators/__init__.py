@@ -1,0 +1 @@
+"""Reusable DataFrame transforms: lookups, filters, aggregates, line numbering, sizing."""

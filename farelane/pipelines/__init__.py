@@ -1,0 +1 @@
+"""Batch jobs moving trips between files, lake, database and warehouse."""

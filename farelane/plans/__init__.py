@@ -1,0 +1 @@
+"""The questions asked of the trip tables, one function per query."""

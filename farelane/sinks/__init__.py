@@ -1,0 +1 @@
+"""Writers for destinations other than files and catalog tables."""

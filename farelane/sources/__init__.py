@@ -1,0 +1 @@
+"""Readers: Parquet tables, monthly trip files, JDBC tables and URL manifests."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over folders where monthly files arrive."""
