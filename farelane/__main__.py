@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 
 from farelane.pipelines import lake, warehouse
 from farelane.plans import combined, fhv, green, yellow
+from farelane.sources.monthly_files import list_files
 from farelane.streaming import ingest
 
 # Table questions that can be run by name over a folder of tables.
@@ -56,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = parser.add_subparsers(dest="command", required=True)
 
     backfill = sub.add_parser("backfill", help="monthly CSV files into the lake")
-    backfill.add_argument("--files", nargs="+", required=True)
+    backfill.add_argument("--files", nargs="+", required=True, help="files or glob patterns")
     backfill.add_argument("--lake", required=True)
     backfill.add_argument("--quarantine", required=True)
     backfill.add_argument("--color", required=True)
@@ -90,8 +91,9 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"farelane-{args.command}").getOrCreate()
     if args.command == "backfill":
+        files = [f for pattern in args.files for f in list_files(spark, pattern)]
         result = lake.backfill_months(
-            spark, args.files, args.lake, args.quarantine, args.color, args.year, args.months,
+            spark, files, args.lake, args.quarantine, args.color, args.year, args.months,
             resume=args.resume,
         )
         print(f"rows per month {result.rows_per_month}; skipped {result.skipped_months}")

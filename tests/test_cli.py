@@ -14,3 +14,27 @@ def test_query_command_writes_the_result(spark, scratch, sf001):
     assert main(["query", "--name", "fhv_base_count", "--tables", sf001, "--out", out]) == 0
     written = spark.read.parquet(out).collect()
     assert written == fhv.fhv_base_count_job(spark, sf001).collect()
+
+
+def test_backfill_command_expands_globs(spark, scratch):
+    import gzip
+
+    from farelane.pipelines import lake
+    from farelane.sources.tables import TEXT_SCHEMAS
+
+    folder = os.path.join(scratch, f"cli-files-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    header = [f.name for f in TEXT_SCHEMAS["yellow"].fields]
+    for month in (1, 2):
+        # Two invented trips per month.
+        line = ",".join(["1", f"2019-0{month}-01 00:00:00", f"2019-0{month}-01 00:10:00"] + [""] * (len(header) - 3))
+        with gzip.open(os.path.join(folder, f"yellow_tripdata_2019-0{month}.csv.gz"), "wt") as f:
+            f.write(",".join(header) + "\n" + line + "\n" + line + "\n")
+    lake_root = os.path.join(folder, "lake")
+    code = main([
+        "backfill", "--files", os.path.join(folder, "yellow_tripdata_2019-*.csv.gz"),
+        "--lake", lake_root, "--quarantine", os.path.join(folder, "q"),
+        "--color", "yellow", "--year", "2019", "--months", "1", "2",
+    ])
+    assert code == 0
+    assert lake.read_lake(spark, lake_root, "yellow", 2019).count() == 4
