@@ -1,0 +1,36 @@
+"""Broadcasts happen only behind a size check."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+
+from farelane.operators.lookups import attach_zone
+from farelane.operators.sizing import has_at_most, is_small
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_small_lookup_is_broadcast_and_large_one_is_not(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        trips = spark.range(1000).selectExpr("id % 7 AS PULocationID", "id")
+        zones = spark.range(1, 6).selectExpr("id AS LocationID", "'B' AS Borough", "concat('Z', id) AS Zone")
+        small = attach_zone(trips, zones, "PULocationID", "pickup", max_broadcast_rows=10)
+        assert "BroadcastHashJoin" in _plan(small)
+        large = attach_zone(trips, zones, "PULocationID", "pickup", max_broadcast_rows=3)
+        assert "BroadcastHashJoin" not in _plan(large)
+        assert small.count() == large.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_bounded_count(spark):
+    df = spark.range(5)
+    assert has_at_most(df, 5) and not has_at_most(df, 4)
+    assert is_small(df, 5) and not is_small(df, 4)
