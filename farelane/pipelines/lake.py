@@ -12,6 +12,7 @@ left out of the lake; no other row is dropped or changed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
@@ -24,6 +25,8 @@ from farelane.functions.timestamps import is_invalid_time_text, parse_time_text
 from farelane.sources.monthly_files import largest_file_bytes, read_trip_csv
 from farelane.sources.tables import DROPOFF_COLUMN, PICKUP_COLUMN, parsed_schema
 
+LOG = logging.getLogger(__name__)
+
 PARTITION_COLUMNS = ("color", "year", "month")
 # A gzip file is read by a single task. Above this compressed size, rows are
 # spread over the cluster after the read so that parsing and Parquet encoding
@@ -177,10 +180,12 @@ def write_lake(
                 .option("compression", LAKE_COMPRESSION)
                 .parquet(month_path(lake_root, color, year, m))
             )
-    return LakeWrite(
+    result = LakeWrite(
         rows_per_month=counts,
         profile=[(f.name, f.dataType.simpleString()) for f in rows.schema.fields],
     )
+    LOG.info("lake %s %s: rows per month %s; columns %s", color, year, counts, result.profile)
+    return result
 
 
 def month_path(lake_root: str, color: str, year: int, month: int) -> str:

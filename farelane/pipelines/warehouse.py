@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from farelane.operators.filters import fill_missing_passengers
 from farelane.pipelines.lake import read_lake
 from farelane.sources.tables import parsed_schema
 
+LOG = logging.getLogger(__name__)
+
 # Rows per file written into warehouse tables.
 DEFAULT_MAX_RECORDS_PER_FILE = 500_000
 
@@ -73,11 +76,14 @@ def lake_to_warehouse(
         after, missing.alias("missing"), F.count(F.lit(1)).alias("rows")
     )
     append_table(filled, table, max_records_per_file)
-    return MissingAudit(
+    audit = MissingAudit(
         missing_before=int(before.get["missing"]),
         missing_after=int(after.get["missing"]),
         rows_written=int(after.get["rows"]),
     )
+    LOG.info("%s %d-%02d -> %s: missing passengers before %d, after %d; %d rows", color, year, month,
+             table, audit.missing_before, audit.missing_after, audit.rows_written)
+    return audit
 
 
 def month_table_name(color: str, year: int, month: int) -> str:
