@@ -157,13 +157,26 @@ def read_trip_csv(
 
 def read_trip_parquet(spark: SparkSession, paths: Sequence[str], color: str) -> DataFrame:
     """Read monthly Parquet files of one colour, cast by column name to the
-    colour's text schema (for example a long passenger count becomes double)."""
+    colour's text schema (for example a long passenger count becomes double).
+
+    Files with the same stored schema are read together in one scan; files
+    whose types differ are read apart and combined by name.
+    """
     target = TEXT_SCHEMAS[color]
+    groups: dict[str, list[str]] = defaultdict(list)
     parts = []
-    for p in paths:
-        df = spark.read.parquet(p)
-        _schema_in_order(df.columns, target, p)
-        df = df.withColumn("source_file", F.lit(p.rstrip("/").rsplit("/", 1)[-1]))
+    for p in dict.fromkeys(paths):
+        stored = spark.read.parquet(p).schema
+        _schema_in_order(stored.fieldNames(), target, p)
+        fs, hpath = _jvm_fs(spark, p)
+        if fs.getFileStatus(hpath).isDirectory():
+            # A dataset folder stands for one monthly file: its name is the key.
+            name = p.rstrip("/").rsplit("/", 1)[-1]
+            parts.append(_conform(spark.read.parquet(p).withColumn("source_file", F.lit(name)), target))
+        else:
+            groups[stored.json()].append(p)
+    for files in groups.values():
+        df = spark.read.parquet(*files).withColumn("source_file", F.col("_metadata.file_name"))
         parts.append(_conform(df, target))
     out = parts[0]
     for p in parts[1:]:
