@@ -90,3 +90,25 @@ def test_unknown_header_fails(spark, scratch):
     path = _write(folder, "yellow_tripdata_2019-01.csv.gz", 3, header=HEADER[:-1] + ["surprise"])
     with pytest.raises(ValueError):
         read_trip_csv(spark, [path], "yellow").collect()
+
+
+def test_parquet_months_cast_by_name(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from farelane.plans.files import read_months_by_name
+
+    folder = os.path.join(scratch, f"parquet-{os.getpid()}")
+    os.makedirs(folder, exist_ok=True)
+    csv_path = _write(folder, "yellow_tripdata_2019-01.csv.gz", 5)
+    rows = spark.read.option("header", True).schema(",".join(f"`{h}` string" for h in HEADER)).csv(csv_path)
+    as_long = rows.select(
+        *[F.col(c).cast("double").cast("bigint").alias(c) if c == "passenger_count" else F.col(c) for c in reversed(HEADER)]
+    )
+    as_long.coalesce(1).write.parquet(os.path.join(folder, "yellow_tripdata_2019-02.parquet"))
+    out = read_months_by_name(spark, [csv_path, os.path.join(folder, "yellow_tripdata_2019-02.parquet")], "yellow")
+    assert dict(out.dtypes)["passenger_count"] == "double"
+    got = sorted((r["month"], r["trip_distance"], r["passenger_count"]) for r in out.collect())
+    expected = sorted(
+        (m, float(i), (1.0 if i % 5 else None)) for m in (1, 2) for i in range(5)
+    )
+    assert got == expected
