@@ -268,6 +268,9 @@ def backfill_months(
 ) -> LakeWrite:
     """Convert the monthly files of the listed months in one read and one write.
 
+    Files with bad time text are read once more, to number their lines and
+    write those values to the quarantine; clean files are read once.
+
     ``spread_partitions`` spreads rows over that many tasks after the read
     (by default only when a file is larger than ``SPREAD_ABOVE_BYTES``).
 
@@ -287,14 +290,31 @@ def backfill_months(
     # Keys are per file: files of other months are left out by name before
     # anything is read, instead of testing every row.
     csv_paths = [p for p in csv_paths if parse_file_name(p) in {(color, int(year), m) for m in months}]
-    quarantine_times(spark, csv_paths, color, quarantine_dir)
-    rows = to_lake_rows(read_trip_csv(spark, csv_paths, color), color)
+    raw = read_trip_csv(spark, csv_paths, color)
+    # The lake write also counts, per file, the rows with bad time text; only
+    # files that have some are read again to number and quarantine them.
+    bad_rows = Observation("bad_time_rows")
+    names = [p.rstrip("/").rsplit("/", 1)[-1] for p in csv_paths]
+    if names:
+        raw = raw.observe(
+            bad_rows,
+            *[
+                F.count_if(has_invalid_time(color) & (F.col("source_file") == name)).alias(f"file_{i}")
+                for i, name in enumerate(names)
+            ],
+        )
+    rows = to_lake_rows(raw, color)
     if spread_partitions is None:
         big = largest_file_bytes(spark, csv_paths) > SPREAD_ABOVE_BYTES
         spread_partitions = spark.sparkContext.defaultParallelism if big else 0
     if spread_partitions:
         rows = rows.repartition(spread_partitions)
     result = write_lake(rows, lake_root, color, year, months, max_records_per_file)
+    if names:
+        counts = bad_rows.get
+        dirty = [p for i, p in enumerate(csv_paths) if int(counts.get(f"file_{i}", 0)) > 0]
+        if dirty:
+            quarantine_times(spark, dirty, color, quarantine_dir)
     result.skipped_months = skipped
     if resume:
         record_committed(spark, lake_root, color, year, result.rows_per_month)
