@@ -204,8 +204,12 @@ def read_latest(spark: SparkSession, out_dir: str, schema: T.StructType) -> Data
     """The newest complete result written by a ``complete``-mode job."""
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
     df = spark.read.schema(with_batch).parquet(out_dir)
-    latest = df.agg(F.max("batch_id").alias("_latest"))
-    return df.join(latest, df["batch_id"] == latest["_latest"], "left_semi").drop("batch_id")
+    # Only the partition column is read to find the newest batch; the
+    # result is then read from that one folder.
+    latest = df.agg(F.max("batch_id")).first()[0]
+    if latest is None:
+        return df.drop("batch_id")
+    return df.filter(F.col("batch_id") == latest).drop("batch_id")
 
 
 def zero_passenger_audit(
@@ -292,7 +296,11 @@ def lake_to_warehouse_stream(
     max_files_per_trigger: int = 100,
 ) -> None:
     """Append lake months to a warehouse table as their files land, with a
-    missing passenger count set to 0 and the month's year and month kept."""
+    missing passenger count set to 0 and the month's year and month kept.
+
+    The stream follows the lake's files: a month rewritten in the lake
+    brings new files and lands again.
+    """
     cols = [f.name for f in parsed_schema(color).fields]
     months = (
         spark.readStream.schema(lake_schema(color))
