@@ -16,7 +16,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,7 +71,7 @@ def invalid_time_values(lines: DataFrame, color: str) -> DataFrame:
     return values.filter(is_invalid_time_text("raw_text"))
 
 
-def has_invalid_time(color: str) -> F.Column:
+def has_invalid_time(color: str) -> Column:
     pickup, dropoff = time_columns(color)
     return is_invalid_time_text(pickup) | is_invalid_time_text(dropoff)
 

@@ -7,7 +7,7 @@ are rejected with a reason instead of being dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.keys import TRIP_COLORS, dataset_key
@@ -17,7 +17,7 @@ from farelane.sources.tables import LOAD_REQUESTS, read_table
 REJECT_COLUMNS = ("request_id", "month", "reason")
 
 
-def _request_reason() -> F.Column:
+def _request_reason() -> Column:
     color = F.col("color")
     return (
         F.when(color.isNull(), "color is missing")
