@@ -119,3 +119,25 @@ def test_lake_months_stream_into_warehouse_once(spark, dirs):
     table = spark.table(f"{db}.trips")
     assert table.count() == 5
     assert table.filter("passenger_count IS NULL").count() == 0
+
+
+def test_stopped_ingest_resumes_without_loss_or_repeats(spark, dirs):
+    base, staged = dirs
+    watch, sink, quarantine, ck = (os.path.join(base, p) for p in ("watch", "sink", "q", "ck"))
+    _arrive(staged, watch, [1, 2])
+    queries = ingest.incremental_ingest(spark, watch, sink, quarantine, ck, max_files_per_trigger=1, wait=False)
+    for q in queries:
+        while q.isActive and q.lastProgress is None:
+            q.awaitTermination(0.05)
+        q.stop()
+    _arrive(staged, watch, [3])
+    ingest.incremental_ingest(spark, watch, sink, quarantine, ck)
+    rows = ingest.read_output(spark, sink, ingest.sink_schema("yellow")).collect()
+    per_file = {}
+    for r in rows:
+        per_file[r["source_file"]] = per_file.get(r["source_file"], 0) + 1
+    assert per_file == {
+        "yellow_tripdata_2019-01.csv.gz": 3,
+        "yellow_tripdata_2019-02.csv.gz": 2,
+        "yellow_tripdata_2019-03.csv.gz": 2,
+    }
