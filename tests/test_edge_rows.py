@@ -206,3 +206,33 @@ def test_load_request_expansion(spark):
     ]
     rejects = {(r["request_id"], r["month"]) for r in rejected.collect()}
     assert rejects == {(1, 13), (1, None), (2, None), (3, None), (5, None)}
+
+
+def test_duplicate_audit_matches_grouping_on_every_column(spark):
+    from farelane.plans.yellow import duplicate_row_audit
+
+    # Invented rows: swapped NULLs, signed zeros, NaN and exact copies.
+    rows = [
+        ("f1", None, "a", 0.0),
+        ("f1", "a", None, 0.0),
+        ("f1", "a", None, -0.0),
+        ("f1", "a", None, float("nan")),
+        ("f1", "a", None, float("nan")),
+        ("f1", "b", "b", 1.5),
+        ("f1", "b", "b", 1.5),
+        ("f1", "b", "b", 1.5),
+        ("f2", "b", "b", 1.5),
+        ("f2", None, None, None),
+        ("f2", None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "source_file string, x string, y string, z double")
+    got = {r["source_file"]: tuple(r)[1:] for r in duplicate_row_audit(df).collect()}
+    brute = (
+        df.groupBy(*df.columns).count()
+        .groupBy("source_file")
+        .agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct"))
+        .collect()
+    )
+    expected = {r["source_file"]: (r["rows"], r["distinct"], r["rows"] - r["distinct"]) for r in brute}
+    assert got == expected
+    assert expected["f1"] == (8, 4, 4)
