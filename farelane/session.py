@@ -32,5 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, not yet existing folder under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/farelane/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, not yet existing folder for a job's side output.
+
+    It lies under the shared checkpoint root, or under the warehouse folder
+    (where the cluster keeps its tables) when the session names no
+    checkpoint folder.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/farelane/{purpose}-{uuid.uuid4().hex[:12]}"
