@@ -23,7 +23,12 @@ from farelane.pipelines.lake import (
     time_columns,
     write_quarantine,
 )
-from farelane.sources.monthly_files import read_header, read_trip_csv, read_trip_files
+from farelane.sources.monthly_files import (
+    read_head_rows,
+    read_header,
+    read_trip_csv,
+    read_trip_files,
+)
 from farelane.sources.tables import TEXT_SCHEMAS, parsed_schema
 
 # Rows shown per file by the preview.
@@ -46,8 +51,11 @@ def timestamp_parse_quarantine(
 def head_preview(
     spark: SparkSession, paths: Sequence[str], color: str, n: int = DEFAULT_PREVIEW_ROWS
 ) -> DataFrame:
-    """The first ``n`` data lines of each file, times parsed (invalid text gives NULL)."""
-    lines = read_trip_csv(spark, paths, color, with_lines=True).filter(F.col("line") < n)
+    """The first ``n`` data lines of each file, times parsed (invalid text gives NULL).
+
+    Only those lines are read from each file, however large the file is.
+    """
+    lines = read_head_rows(spark, paths, color, n)
     cols = [f.name for f in TEXT_SCHEMAS[color].fields]
     return parse_times(lines, color).select("source_file", "line", *cols)
 

@@ -49,10 +49,11 @@ def largest_file_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
     return max(sizes)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the first line of a (possibly gzip) CSV file.
+def read_first_lines(spark: SparkSession, path: str, count: int) -> list[str]:
+    """The first ``count`` lines of a (possibly gzip) text file.
 
-    Only that line is read, through Hadoop's codec for the file suffix.
+    Only those lines are read and decompressed, through Hadoop's codec for
+    the file suffix; the rest of the file is never touched.
     """
     jvm = spark.sparkContext._jvm
     fs, hpath = _jvm_fs(spark, path)
@@ -62,13 +63,29 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     if codec is not None:
         stream = codec.createInputStream(stream)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    lines: list[str] = []
     try:
-        first = reader.readLine()
+        while len(lines) < count:
+            line = reader.readLine()
+            if line is None:
+                break
+            lines.append(line)
     finally:
         reader.close()
-    if first is None:
+    return lines
+
+
+def split_header(line: str | None) -> list[str]:
+    """Column names of a CSV header line."""
+    if not line:
         return []
-    return [name.strip().strip('"') for name in first.lstrip("﻿").split(",")]
+    return [name.strip().strip('"') for name in line.lstrip("\ufeff").split(",")]
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names from the first line of a (possibly gzip) CSV file."""
+    first = read_first_lines(spark, path, 1)
+    return split_header(first[0] if first else None)
 
 
 # Headers read at once; each is one small read of a file's first line.
@@ -155,6 +172,48 @@ def read_trip_csv(
     return out
 
 
+def read_head_rows(spark: SparkSession, paths: Iterable[str], color: str, n: int) -> DataFrame:
+    """The first ``n`` data lines of each CSV file, with ``source_file`` and
+    ``line``, parsed by header name like :func:`read_trip_csv`.
+
+    Only the header and ``n`` lines of each file are read (concurrently);
+    Spark's ``from_csv`` parses them, so a preview of huge files costs a few
+    lines per file instead of a scan.
+    """
+    target = TEXT_SCHEMAS[color]
+    paths = list(dict.fromkeys(paths))
+    if len(paths) <= 1:
+        heads = [read_first_lines(spark, p, n + 1) for p in paths]
+    else:
+        with ThreadPoolExecutor(max_workers=min(HEADER_READ_THREADS, len(paths))) as pool:
+            heads = list(pool.map(lambda p: read_first_lines(spark, p, n + 1), paths))
+    groups: dict[tuple[str, ...], list[tuple[str, int, str]]] = defaultdict(list)
+    for p, lines in zip(paths, heads):
+        header = split_header(lines[0] if lines else None)
+        name = p.rstrip("/").rsplit("/", 1)[-1]
+        groups[tuple(header)].extend((name, i, text) for i, text in enumerate(lines[1:]))
+    parts = []
+    for header, rows in groups.items():
+        if not header or not rows:
+            continue
+        file_schema = _schema_in_order(header, target, rows[0][0])
+        raw = spark.createDataFrame(rows, "source_file string, line bigint, text string")
+        parsed = raw.select(
+            "source_file", "line", F.from_csv("text", file_schema.simpleString()).alias("_row")
+        ).select("source_file", "line", "_row.*")
+        parts.append(_conform(parsed, target))
+    if not parts:
+        empty = T.StructType(
+            target.fields
+            + [T.StructField("source_file", T.StringType(), True), T.StructField("line", T.LongType(), True)]
+        )
+        return spark.createDataFrame([], empty)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_trip_parquet(spark: SparkSession, paths: Sequence[str], color: str) -> DataFrame:
     """Read monthly Parquet files of one colour, cast by column name to the
     colour's text schema (for example a long passenger count becomes double).
