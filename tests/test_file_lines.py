@@ -112,3 +112,27 @@ def test_parquet_months_cast_by_name(spark, scratch):
         (m, float(i), (1.0 if i % 5 else None)) for m in (1, 2) for i in range(5)
     )
     assert got == expected
+
+
+def test_preview_reads_the_first_lines_of_each_file(spark, scratch):
+    from farelane.plans.files import head_preview
+
+    folder = os.path.join(scratch, f"preview-{os.getpid()}")
+    os.makedirs(folder, exist_ok=True)
+    long_file = _write(folder, "yellow_tripdata_2019-01.csv.gz", 500)
+    short_file = _write(folder, "yellow_tripdata_2019-02.csv", 1)
+    reordered = os.path.join(folder, "yellow_tripdata_2019-03.csv.gz")
+    with gzip.open(reordered, "wt") as f:
+        f.write(",".join(reversed(HEADER)) + "\n")
+        for i in range(4):
+            f.write(",".join(reversed(_line(i).split(","))) + "\n")
+    out = head_preview(spark, [long_file, short_file, reordered], "yellow", 2)
+    got = sorted((r["source_file"], r["line"], r["trip_distance"], r["VendorID"]) for r in out.collect())
+    assert got == [
+        ("yellow_tripdata_2019-01.csv.gz", 0, 0.0, 0),
+        ("yellow_tripdata_2019-01.csv.gz", 1, 1.0, 1),
+        ("yellow_tripdata_2019-02.csv", 0, 0.0, 0),
+        ("yellow_tripdata_2019-03.csv.gz", 0, 0.0, 0),
+        ("yellow_tripdata_2019-03.csv.gz", 1, 1.0, 1),
+    ]
+    assert dict(out.dtypes)["tpep_pickup_datetime"] == "timestamp_ntz"
