@@ -172,6 +172,51 @@ def read_trip_csv(
     return out
 
 
+def is_read_whole(spark: SparkSession, path: str) -> bool:
+    """True when a file is read by a single task from its first byte: gzip
+    files cannot be split, and others are split only above the split size."""
+    if path.endswith(".gz"):
+        return True
+    fs, hpath = _jvm_fs(spark, path)
+    split = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return int(fs.getFileStatus(hpath).getLen()) <= split
+
+
+def _size_in_bytes(value: str) -> int:
+    """A Spark size setting such as ``134217728b``, ``128m`` or ``1g`` in bytes."""
+    text = value.strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
+
+
+def read_trip_csv_prefix(spark: SparkSession, path: str, color: str, n: int) -> DataFrame:
+    """The first ``n`` data lines of one CSV file with ``source_file`` and ``line``.
+
+    When the file is read whole by one task, the scan stops after ``n`` rows
+    (a limit right above the reader) and the line is the row's position in
+    that task. Otherwise every line is numbered and the first ``n`` kept.
+    """
+    if not is_read_whole(spark, path):
+        return read_trip_csv(spark, [path], color, with_lines=True).filter(F.col("line") < n)
+    target = TEXT_SCHEMAS[color]
+    header = read_header(spark, path)
+    if not header:
+        return read_trip_csv(spark, [path], color, with_lines=True)
+    file_schema = _schema_in_order(header, target, path)
+    scan = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .schema(file_schema)
+        .csv(path)
+    )
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    prefix = scan.select("*", F.monotonically_increasing_id().alias("line")).limit(n)
+    return _conform(prefix.withColumn("source_file", F.lit(name)), target)
+
+
 def read_head_rows(spark: SparkSession, paths: Iterable[str], color: str, n: int) -> DataFrame:
     """The first ``n`` data lines of each CSV file, with ``source_file`` and
     ``line``, parsed by header name like :func:`read_trip_csv`.
