@@ -38,6 +38,7 @@ def _local_or_uri(path: str) -> str:
 def _fetcher(landing_dir: str, rewrite_from: str | None, rewrite_to: str | None):
     # Resolved here so the task closure needs nothing from this package.
     landing = _local_or_uri(landing_dir)
+    reported = landing_dir.rstrip("/")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -60,7 +61,7 @@ def _fetcher(landing_dir: str, rewrite_from: str | None, rewrite_to: str | None)
                 try:
                     with urllib.request.urlopen(source) as response, filesystem.open_output_stream(target, compression=None) as sink:
                         shutil.copyfileobj(response, sink, length=1 << 20)
-                    out.append((file_name, url, "loaded", target))
+                    out.append((file_name, url, "loaded", f"{reported}/{file_name}"))
                 except Exception as exc:  # the status records why this file failed
                     out.append((file_name, url, f"failed: {type(exc).__name__}", None))
             yield pd.DataFrame(out, columns=["file_name", "url", "status", "landed_path"])
