@@ -22,6 +22,10 @@ from farelane.operators.lines import with_file_lines
 from farelane.sources.tables import TEXT_SCHEMAS
 
 
+# Files asked about at once (header lines, sizes); each request is small.
+HEADER_READ_THREADS = 16
+
+
 class UnknownColumnError(ValueError):
     """A file header names a column outside the expected schema."""
 
@@ -41,12 +45,17 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def largest_file_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
-    """Size in bytes of the largest of the files (0 for none)."""
-    sizes = [0]
-    for p in paths:
+    """Size in bytes of the largest of the files (0 for none), asked concurrently."""
+
+    def size(p: str) -> int:
         fs, hpath = _jvm_fs(spark, p)
-        sizes.append(int(fs.getFileStatus(hpath).getLen()))
-    return max(sizes)
+        return int(fs.getFileStatus(hpath).getLen())
+
+    paths = list(paths)
+    if not paths:
+        return 0
+    with ThreadPoolExecutor(max_workers=min(HEADER_READ_THREADS, len(paths))) as pool:
+        return max(pool.map(size, paths))
 
 
 def read_first_lines(spark: SparkSession, path: str, count: int) -> list[str]:
@@ -88,10 +97,6 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return split_header(first[0] if first else None)
 
 
-# Headers read at once; each is one small read of a file's first line.
-HEADER_READ_THREADS = 16
-
-
 def read_headers(spark: SparkSession, paths: Iterable[str]) -> list[list[str]]:
     """Headers of many files, read concurrently (only the first line of each)."""
     paths = list(paths)
