@@ -192,12 +192,15 @@ def _three(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFr
 
 
 def all_color_trip_union_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`all_color_trip_union` over the tables under ``root``."""
     return all_color_trip_union(*_three(spark, root))
 
 
 def monthly_trip_counts_by_color_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`monthly_trip_counts_by_color` over the tables under ``root``."""
     return monthly_trip_counts_by_color(*_three(spark, root))
 
 
 def trip_file_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`trip_file_coverage` over the tables under ``root``."""
     return trip_file_coverage(read_table(spark, root, TRIP_FILES), *_three(spark, root))

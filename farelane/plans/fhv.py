@@ -301,60 +301,74 @@ def _fhv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fhv_trip_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_trip_count` over the tables under ``root``."""
     return fhv_trip_count(_fhv(spark, root))
 
 
 def fhv_base_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_base_count` over the tables under ``root``."""
     return fhv_base_count(_fhv(spark, root))
 
 
 def fhv_missing_location_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_missing_location_count` over the tables under ``root``."""
     return fhv_missing_location_count(_fhv(spark, root))
 
 
 def fhv_bases_in_range_job(
     spark: SparkSession, root: str, lo: str | dt.date = DEFAULT_LO, hi: str | dt.date = DEFAULT_HI
 ) -> DataFrame:
+    """:func:`fhv_bases_in_range` over the tables under ``root``."""
     return fhv_bases_in_range(_fhv(spark, root), lo, hi)
 
 
 def fhv_daily_trip_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_daily_trip_counts` over the tables under ``root``."""
     return fhv_daily_trip_counts(_fhv(spark, root))
 
 
 def approx_fhv_base_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`approx_fhv_base_count` over the tables under ``root``."""
     return approx_fhv_base_count(_fhv(spark, root))
 
 
 def fhv_monthly_base_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_monthly_base_counts` over the tables under ``root``."""
     return fhv_monthly_base_counts(_fhv(spark, root))
 
 
 def approx_monthly_base_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`approx_monthly_base_counts` over the tables under ``root``."""
     return approx_monthly_base_counts(_fhv(spark, root))
 
 
 def approx_daily_active_bases_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`approx_daily_active_bases` over the tables under ``root``."""
     return approx_daily_active_bases(_fhv(spark, root))
 
 
 def fhv_monthly_missing_location_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_monthly_missing_location_counts` over the tables under ``root``."""
     return fhv_monthly_missing_location_counts(_fhv(spark, root))
 
 
 def fhv_base_case_variants_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_base_case_variants` over the tables under ``root``."""
     return fhv_base_case_variants(_fhv(spark, root))
 
 
 def fhv_base_daily_trip_counts_job(
     spark: SparkSession, root: str, lo: str | dt.date = DEFAULT_LO, hi: str | dt.date = DEFAULT_HI
 ) -> DataFrame:
+    """:func:`fhv_base_daily_trip_counts` over the tables under ``root``."""
     return fhv_base_daily_trip_counts(_fhv(spark, root), lo, hi)
 
 
 def fhv_base_activity_span_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_base_activity_span` over the tables under ``root``."""
     return fhv_base_activity_span(_fhv(spark, root))
 
 
 def fhv_base_hourly_peaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`fhv_base_hourly_peaks` over the tables under ``root``."""
     return fhv_base_hourly_peaks(_fhv(spark, root))

@@ -131,16 +131,20 @@ def _yellow(spark: SparkSession, root: str) -> DataFrame:
 
 
 def passenger_audit_by_file_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`passenger_audit_by_file` over the tables under ``root``."""
     return passenger_audit_by_file(_yellow(spark, root))
 
 
 def duplicate_row_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`duplicate_row_audit` over the tables under ``root``."""
     return duplicate_row_audit(_yellow(spark, root))
 
 
 def late_row_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`late_row_report` over the tables under ``root``."""
     return late_row_report(_yellow(spark, root))
 
 
 def pickup_zone_trip_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`pickup_zone_trip_counts` over the tables under ``root``."""
     return pickup_zone_trip_counts(_yellow(spark, root), read_table(spark, root, TAXI_ZONES))
