@@ -216,3 +216,19 @@ def test_day_partitions_are_clustered_and_pruned(spark, work):
     assert {r[0] for r in in_range.collect()} == {"B1", "B2", "B3", None}
     read = spark.table(table).filter(F.col("pickup_date") == F.lit("2019-03-02").cast("date")).inputFiles()
     assert read and all("pickup_date=2019-03-02" in f for f in read)
+
+
+def test_lake_month_profile_counts_missing_values(spark, work):
+    files, lake_root, quarantine = (os.path.join(work, p) for p in ("files", "lake", "quarantine"))
+    jan = _file(files, 1, JANUARY)
+    feb = _file(files, 2, [_row("2019-02-01 00:00:00", passengers="")] * 2)
+    lake.backfill_months(spark, [jan, feb], lake_root, quarantine, "yellow", 2019, [1, 2])
+    profile = {
+        (r["month"], r["column_name"]): (r["row_count"], r["missing_count"])
+        for r in lake.lake_month_profile(spark, lake_root, "yellow", 2019).collect()
+    }
+    assert profile[(1, "passenger_count")] == (4, 1)
+    assert profile[(1, "tpep_pickup_datetime")] == (4, 1)
+    assert profile[(2, "passenger_count")] == (2, 2)
+    assert profile[(2, "VendorID")] == (2, 0)
+    assert profile[(1, "fare_amount")] == (4, 4)
