@@ -74,3 +74,23 @@ def test_fhv_questions_match_sql_on_generated_tables(spark, scratch, trips):
     _write(folder, trips)
     for job, sql in CASES:
         assert_same(job(spark, folder), folder, sql)
+
+
+def test_estimates_stay_within_five_percent_at_larger_cardinality(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up trips: 40,000 distinct base numbers over 60 days, one base hot.
+    trips = spark.range(400_000).select(
+        (F.lit("2019-01-01 00:00:00").cast("timestamp_ntz") + F.make_interval(days=(F.col("id") % 60).cast("int"))).alias("pickup_datetime"),
+        F.when(F.col("id") % 3 == 0, F.lit("B-HOT")).otherwise(F.format_string("B%05d", (F.col("id") * 7919) % 40_000)).alias("affiliated_base_number"),
+        F.lit("fhv_tripdata_2019-01.csv.gz").alias("source_file"),
+    )
+    exact = trips.select("affiliated_base_number").distinct().count()
+    estimate = fhv.approx_fhv_base_count(trips).first()["base_count"]
+    assert abs(estimate - exact) <= 0.05 * exact
+    exact_daily = {
+        r["d"]: r["n"]
+        for r in trips.groupBy(F.to_date("pickup_datetime").alias("d")).agg(F.count_distinct("affiliated_base_number").alias("n")).collect()
+    }
+    for r in fhv.approx_daily_active_bases(trips).collect():
+        assert abs(r["base_count"] - exact_daily[r["pickup_date"]]) <= 0.05 * exact_daily[r["pickup_date"]]
