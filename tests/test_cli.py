@@ -38,3 +38,34 @@ def test_backfill_command_expands_globs(spark, scratch):
     ])
     assert code == 0
     assert lake.read_lake(spark, lake_root, "yellow", 2019).count() == 4
+
+
+def test_lake_to_warehouse_command_appends_a_month(spark, scratch):
+    import gzip
+
+    from farelane.sources.tables import TEXT_SCHEMAS
+
+    folder = os.path.join(scratch, f"cli-wh-{uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    header = [f.name for f in TEXT_SCHEMAS["yellow"].fields]
+    # Three invented trips, one without a passenger count.
+    lines = [
+        ",".join(["1", "2019-03-01 00:00:00", "2019-03-01 00:10:00", passengers] + [""] * (len(header) - 4))
+        for passengers in ("1.0", "", "2.0")
+    ]
+    path = os.path.join(folder, "yellow_tripdata_2019-03.csv.gz")
+    with gzip.open(path, "wt") as f:
+        f.write(",".join(header) + "\n" + "\n".join(lines) + "\n")
+    lake_root = os.path.join(folder, "lake")
+    assert main([
+        "backfill", "--files", path, "--lake", lake_root, "--quarantine", os.path.join(folder, "q"),
+        "--color", "yellow", "--year", "2019", "--months", "3",
+    ]) == 0
+    db = f"cli_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{os.path.join(folder, 'wh')}'")
+    assert main([
+        "lake-to-warehouse", "--lake", lake_root, "--color", "yellow", "--year", "2019",
+        "--month", "3", "--table", f"{db}.trips",
+    ]) == 0
+    rows = spark.table(f"{db}.trips").collect()
+    assert sorted(r["passenger_count"] for r in rows) == [0.0, 1.0, 2.0]
