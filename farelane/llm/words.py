@@ -7,6 +7,7 @@ line break leaves the words of a text as they are.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -111,3 +112,8 @@ def shingle_hashes(group: WordGroup) -> np.ndarray:
         tails = group.offsets[1:] - back
         hashes[tails[tails >= group.offsets[:-1]]] = 0
     return hashes
+
+
+def word_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every word in ``text``, in the order of its hashes."""
+    return [word.span() for word in re.finditer(r"(?:[0-9A-Za-z]|[^\x00-\x7f])+", text)]
