@@ -166,11 +166,13 @@ def _leaders(members: DataFrame) -> DataFrame:
     The leader is the document whose buckets hold the most documents, so that an
     original leads its altered copies rather than one of them the others.
     """
-    sizes = members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    # Small tables are stored before a join, so that Spark can split a bucket that very many documents share.
+    sizes = stored(members.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "bucket-sizes")
     shared = stored(members.join(sizes, "key"), "buckets")
     weight = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
     best = shared.join(weight, "doc_id").groupBy("key").agg(F.max(F.struct("weight", (-F.col("doc_id")).alias("id"))).alias("best"))
-    return shared.join(best.select("key", (-F.col("best.id")).alias("leader")), "key").select("key", "doc_id", "leader")
+    leaders = stored(best.select("key", (-F.col("best.id")).alias("leader")), "leaders")
+    return shared.join(leaders, "key").select("key", "doc_id", "leader")
 
 
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -189,7 +191,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = alike.select(F.explode("keys").alias("key"), F.col("first_id").alias("doc_id"))
     candidates = stored(_leaders(members), "candidates")
     pairs = candidates.filter("doc_id <> leader").select("doc_id", "leader").distinct()
-    wanted = pairs.select("doc_id").union(pairs.select("leader")).distinct()
+    wanted = stored(pairs.select("doc_id").union(pairs.select("leader")).distinct(), "candidate-documents")
     sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_bytes, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingles")
     others = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("leader_shingles"))
 
