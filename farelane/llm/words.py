@@ -32,8 +32,8 @@ def _powers(base: int) -> np.ndarray:
     return np.cumprod(powers, dtype=np.uint64)
 
 
-_POWERS = _powers(_BASE)
-_INVERSE_POWERS = _powers(pow(_BASE, -1, 1 << 64))
+POWERS = _powers(_BASE)
+INVERSE_POWERS = _powers(pow(_BASE, -1, 1 << 64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _PLACE_CODES = mix(np.arange(1001, 1001 + SHINGLE_WORDS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -72,8 +72,8 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
         first, last = edges[::2], edges[1::2]
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_CODES[block] * _POWERS[: len(block)], out=sums[1:])
-        hashes.append(mix((sums[last] - sums[first]) * _INVERSE_POWERS[first]))
+        np.cumsum(BYTE_CODES[block] * POWERS[: len(block)], out=sums[1:])
+        hashes.append(mix((sums[last] - sums[first]) * INVERSE_POWERS[first]))
         starts.append(first + begin)
         begin += len(block)
     if not starts:
