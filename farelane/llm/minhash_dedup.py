@@ -191,8 +191,9 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     members = alike.select(F.explode("keys").alias("key"), F.col("first_id").alias("doc_id"))
     candidates = stored(_leaders(members), "candidates")
     pairs = candidates.filter("doc_id <> leader").select("doc_id", "leader").distinct()
-    wanted = stored(pairs.select("doc_id").union(pairs.select("leader")).distinct(), "candidate-documents")
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_bytes, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingles")
+    wanted = pairs.select("doc_id").union(pairs.select("leader")).distinct()
+    texts = docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(texts.mapInArrow(_shingle_bytes, "doc_id long, shingles binary"), "shingles")
     others = sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("leader_shingles"))
 
     def verified(pairs: DataFrame) -> DataFrame:

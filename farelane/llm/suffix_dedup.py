@@ -5,9 +5,10 @@ with the least hash mark one, so equal strings have equal anchors. All strings w
 the same anchor form a run, and an index entry holds the anchor and a digest of the
 run. A batch of documents becomes a suffix array, sorted by anchor, and is merged with
 those of earlier batches to find shared anchors; arrays of equal size are then merged
-into one, so that there are only logarithmically many. Entries whose whole run occurs
-again are settled by their digest. The ends of repeated passages, where only a part
-of a run occurs again, are settled string by string.
+into one, so that there are only logarithmically many. Runs that occur again as a whole
+are settled by their digest. The ends of repeated passages, where only a part of a run
+occurs again, are settled in the same way by blocks of 16 strings, and what is left of
+them string by string.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,15 @@ from farelane.llm.words import BLOCK_BYTES, BYTE_CODES, INVERSE_POWERS, POWERS,
 
 STRING_BYTES = 400
 ANCHOR_BYTES = 24
+#: Strings of a run that are compared together before they are compared one by one.
+BLOCK_STRINGS = 16
 #: Batches in which a whole table is indexed.
 BATCHES = 4
 
+# An entry stands for neighbouring strings: what they have in common, a digest of all
+# their bytes, and where they are.
 _ENTRY = "anchor long, digest long, doc_id long, start long, strings long"
+_NAMES = [column.split()[0] for column in _ENTRY.split(", ")]
 
 
 class Prefixes:
@@ -96,41 +103,88 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.searchsorted(bounds, starts, side="right") - 1
             ids = batch["doc_id"].take(pa.array(text + first))
             columns = [pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64)), ids, pa.array(starts - bounds[text] + offset), pa.array(strings)]
-            yield pa.RecordBatch.from_arrays(columns, [column.split()[0] for column in _ENTRY.split(", ")])
+            yield pa.RecordBatch.from_arrays(columns, _NAMES)
 
 
 class SuffixIndex:
-    """Suffix arrays of the batches so far, each at least twice as large as the next."""
+    """Sorted anchors of the batches so far, in arrays of which each is at least twice as large as the next."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
 
     def add(self, entries: DataFrame) -> DataFrame:
         """Index a batch of entries; returns the anchors that it shares with an earlier batch or holds twice."""
-        array, size = stored(entries.repartition("anchor").sortWithinPartitions("anchor"), "suffix-array"), 1
-        shared = array.groupBy("anchor").count().filter("count > 1").select("anchor")
+        counts = entries.groupBy("anchor").agg((F.count("*") > 1).alias("twice"))
+        array, size = stored(counts.sortWithinPartitions("anchor"), "suffix-array"), 1
+        shared = array.filter("twice").select("anchor")
+        array = array.select("anchor")
         for _, level in self.levels:
-            shared = shared.union(array.select("anchor").join(level.select("anchor"), "anchor", "left_semi"))
+            shared = shared.union(array.join(level, "anchor", "left_semi"))
         shared = stored(shared.distinct(), "shared-anchors")
         while self.levels and self.levels[-1][0] == size:
             array, size = array.union(self.levels.pop()[1]), size * 2
         if size > 1:
-            array = stored(array.repartition("anchor").sortWithinPartitions("anchor"), "suffix-array")
+            array = stored(array.distinct().sortWithinPartitions("anchor"), "suffix-array")
         self.levels.append((size, array))
         return shared
 
 
-def _string_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hash and position of every string of the runs listed for each text."""
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compressor = zstandard.ZstdCompressor(level=1)
     for batch in batches:
-        for doc_id, text, runs in zip(batch["doc_id"], batch["text"], batch["runs"].to_pylist()):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            for run in runs:
-                part = data[run["start"] : run["start"] + run["strings"] + STRING_BYTES - 1]
-                places = np.arange(run["strings"])
-                hashes = Prefixes(part).hashes(places, places + STRING_BYTES).view(np.int64)
-                ids = pa.array(np.full(len(places), doc_id.as_py()))
-                yield pa.RecordBatch.from_arrays([pa.array(hashes), ids, pa.array(places + run["start"])], ["string", "doc_id", "start"])
+        texts = [compressor.compress(text.as_buffer() or b"") for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+
+def compressed(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text) with each text as a Zstandard frame, for joins that have to move all texts."""
+    return docs.mapInArrow(_compress, "doc_id long, text binary")
+
+
+def _opened(texts: pa.Array) -> Iterator[bytes]:
+    opener = zstandard.ZstdDecompressor()
+    return (opener.decompress(text.as_buffer()) for text in texts)
+
+
+def _parts(size: int):
+    """Entries for the parts, of at most ``size`` strings, of the runs listed for each text.
+
+    Parts begin at multiples of ``size`` from the anchor, so that they agree wherever the
+    run occurs. Their new anchor is what all strings of a full part would share: without
+    it in common, none of their strings are equal.
+    """
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, text, runs in zip(batch["doc_id"].to_pylist(), _opened(batch["text"]), batch["runs"].to_pylist()):
+                data, found = np.frombuffer(text, np.uint8), []
+                for run in runs:
+                    part = data[run["start"] : run["start"] + run["strings"] + STRING_BYTES - 1]
+                    prefixes, places = Prefixes(part), np.arange(STRING_BYTES - ANCHOR_BYTES + 1)
+                    anchor = int(prefixes.hashes(places, places + ANCHOR_BYTES).argmin())
+                    starts = np.arange(anchor % size - size, run["strings"], size)
+                    starts = starts[starts + size > 0]
+                    first, last = np.maximum(starts, 0), np.minimum(starts + size, run["strings"])
+                    core = prefixes.hashes(starts + size - 1, starts + STRING_BYTES)
+                    digest = prefixes.hashes(first, last + STRING_BYTES - 1) + (last - first).astype(np.uint64)
+                    found.append(np.stack([core.view(np.int64), digest.view(np.int64), np.full(len(first), doc_id), first + run["start"], last - first]))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], _NAMES)
+
+    return parts
+
+
+def _settle(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries that occur again as a whole, and one of each kind where only the anchor is shared.
+
+    A kind is an anchor with a digest. What a mixed entry shares with another lies in
+    parts of them, and so one entry stands for all of its kind.
+    """
+    kinds = entries.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "strings")).alias("one"))
+    kinds = stored(kinds, "run-kinds")
+    repeated = kinds.filter("n > 1").select("anchor", "digest")
+    whole = entries.join(repeated, ["anchor", "digest"], "left_semi").select("doc_id", "start", "strings")
+    mixed = kinds.groupBy("anchor").count().filter("count > 1").select("anchor")
+    return whole, kinds.join(mixed, "anchor", "left_semi").select("one.*")
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -141,22 +195,15 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         found = index.add(dealt.filter(F.col("batch") == number).drop("batch"))
         shared = found if shared is None else shared.union(found)
     shared = stored(shared.distinct(), "shared-anchors")
-    runs = None
-    for _, level in index.levels:
-        own = level.join(shared, "anchor", "left_semi")
-        runs = own if runs is None else runs.union(own)
-    runs = stored(runs, "shared-runs")
-    kinds = stored(runs.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "strings")).alias("one")), "run-kinds")
-    whole = runs.join(kinds.filter("n > 1").select("anchor", "digest"), ["anchor", "digest"], "left_semi").select("doc_id", "start", "strings")
-    # Where an anchor has runs of several kinds, one run of each is compared string by string.
-    mixed = kinds.groupBy("anchor").count().filter("count > 1").select("anchor")
-    parts = kinds.join(mixed, "anchor", "left_semi").select("one.*").groupBy("doc_id").agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    parts = stored(parts.withColumnRenamed("doc_id", "run_id"), "mixed-runs")
-    strings = docs.join(parts, docs["doc_id"] == parts["run_id"]).select("doc_id", "text", "runs").mapInArrow(_string_hashes, "string long, doc_id long, start long")
-    strings = stored(strings, "strings")
-    again = stored(strings.groupBy("string").count().filter("count > 1").select("string"), "repeated-strings")
-    single = strings.join(again, "string", "left_semi").select("doc_id", "start", F.lit(1).cast("long").alias("strings"))
-    return whole.union(single)
+    runs = stored(dealt.drop("batch").join(shared, "anchor", "left_semi"), "shared-runs")
+    found, mixed = _settle(runs)
+    packed = compressed(docs)
+    for size in (BLOCK_STRINGS, 1):
+        listed = mixed.groupBy(F.col("doc_id").alias("run_id")).agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
+        texts = packed.join(listed, packed["doc_id"] == listed["run_id"]).select("doc_id", "text", "runs")
+        whole, mixed = _settle(stored(texts.mapInArrow(_parts(size), _ENTRY), "run-parts"))
+        found = found.union(whole)
+    return found
 
 
 def _entries_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +226,8 @@ def covered(starts: np.ndarray, strings: np.ndarray) -> np.ndarray:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, runs in zip(batch["text"], batch["runs"]):
-            data = memoryview(text.as_buffer() or b"")
+        for text, runs in zip(_opened(batch["text"]), batch["runs"]):
+            data = memoryview(text)
             ranges = np.zeros((0, 2), dtype=np.int64)
             if runs.is_valid:
                 ranges = covered(*(runs.values.field(name).to_numpy() for name in ("start", "strings")))
@@ -207,7 +254,7 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     runs = repeated_strings(docs.filter("doc_id IS NOT NULL"))
     runs = runs.groupBy(F.col("doc_id").alias("run_id")).agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    found = docs.join(stored(runs, "repeated-runs"), F.col("doc_id") == F.col("run_id"), "left").select("doc_id", "text", "runs")
+    found = compressed(docs).join(runs, F.col("doc_id") == F.col("run_id"), "left").select("doc_id", "text", "runs")
     return found.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
