@@ -66,8 +66,8 @@ def judged_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
 
     A rule fits its host and all subdomains where the path starts with the rule's; the
     longest decides. All other URLs get the verdict of their template. A URL that is
-    NULL or lacks ``://`` has an empty host and path. Without any example, what no rule
-    decides is allowed. Rows are judged one by one, so NULL and repeated page_ids need
+    NULL or lacks ``://`` has an empty host and path. A template that has no example on any
+    host is allowed. Rows are judged one by one, so NULL and repeated page_ids need
     no rule; an empty table gives no rows; other columns are ignored.
     """
     urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
@@ -87,7 +87,7 @@ def judged_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     narrow = (F.col("blocked") + SMOOTHING * F.col("wide")) / (F.col("examples") + SMOOTHING)
     error = F.sqrt(F.col("wide") * (1 - F.col("wide")) / F.greatest(F.lit(1), F.col("examples")))
     merged = F.abs(F.col("blocked") / F.greatest(F.lit(1), F.col("examples")) - F.col("wide")) <= DIFFERENT * error
-    purity = F.when((F.col("examples") == 0) | merged, F.col("wide")).otherwise(narrow)
+    purity = F.when(F.col("all_examples") == 0, 0.0).when((F.col("examples") == 0) | merged, F.col("wide")).otherwise(narrow)
     templates = own.join(alike, "template").withColumn("wide", wide).select("host", "template", purity.alias("purity"))
     rejected = tree.select("host", "path", "template").join(templates.filter("purity >= 0.5"), ["host", "template"], "left_semi")
     found = urls.join(rejected.select("host", "path", F.lit("block").alias("learned")), ["host", "path"], "left")
