@@ -8,9 +8,11 @@ the file's earlier splits. Only a small table with one row per split is
 aggregated and joined back; the rows themselves are never sorted or
 shuffled, and a huge file costs no more than its own splits.
 
-The per-split table is materialised with ``checkpoint()`` in the session's
-shared checkpoint folder. Its row count is then known exactly, and it is
-broadcast only when that count is small.
+The rows are stored with their ids and splits first, in the session's shared
+working folder, and both the offsets and the result come from there. Spark cuts
+files into splits by the cores it has at that moment, so two scans of the same
+file need not agree; one stored scan always agrees with itself. The table of
+splits is broadcast only when its exact count is small.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.operators.sizing import broadcast_if_small, has_at_most
-from farelane.session import checkpoint_root
+from farelane.operators.sizing import broadcast_if_small
+from farelane.session import new_work_dir
 
 # Splits (not rows) whose offsets are shipped to every task.
 MAX_BROADCAST_SPLITS = 1_000_000
@@ -42,26 +44,20 @@ def with_file_lines(
         F.col("_metadata.file_block_start").alias("_split_start"),
         F.monotonically_increasing_id().alias("_row_id"),
     )
-    counts = [F.min("_row_id").alias("_split_first_id"), F.count(F.lit(1)).alias("_split_rows")]
-    if keep is not None:
-        counts.append(F.count_if(keep).alias("_split_kept"))
-    splits = tagged.groupBy(path, "_split_start").agg(*counts)
+    folder = new_work_dir(scan.sparkSession, "numbered-lines")
+    tagged.write.parquet(folder)
+    tagged = scan.sparkSession.read.schema(tagged.schema).parquet(folder)
+    splits = tagged.groupBy(path, "_split_start").agg(
+        F.min("_row_id").alias("_split_first_id"), F.count(F.lit(1)).alias("_split_rows")
+    )
     earlier = Window.partitionBy(path).orderBy("_split_start").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = splits.withColumn(
         "_split_offset", F.coalesce(F.sum("_split_rows").over(earlier), F.lit(0))
     ).drop("_split_rows")
-    checkpoint_root(scan.sparkSession)
-    offsets = offsets.checkpoint(eager=True)
-    wanted = tagged
-    if keep is not None:
-        # Only splits holding wanted rows are joined; with none, the plan is
-        # empty and the second scan is pruned away.
-        offsets = offsets.filter(F.col("_split_kept") > 0).drop("_split_kept")
-        none_wanted = has_at_most(offsets, 0)
-        wanted = tagged.filter(F.lit(False) if none_wanted else keep)
     offsets = broadcast_if_small(offsets, MAX_BROADCAST_SPLITS)
+    wanted = tagged if keep is None else tagged.filter(keep)
     joined = wanted.join(offsets, [path, "_split_start"], "inner")
     return joined.withColumn(
         line, F.col("_row_id") - F.col("_split_first_id") + F.col("_split_offset")

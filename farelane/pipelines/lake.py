@@ -22,20 +22,20 @@ from pyspark.sql import types as T
 
 from farelane.functions.keys import file_color, file_month, file_year, parse_file_name
 from farelane.functions.timestamps import is_invalid_time_text, parse_time_text
-from farelane.sources.monthly_files import largest_file_bytes, read_trip_csv
+from farelane.sources.monthly_files import path_exists, read_trip_csv
 from farelane.sources.tables import DROPOFF_COLUMN, PICKUP_COLUMN, parsed_schema
 
 LOG = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = ("color", "year", "month")
-# A gzip file is read by a single task. Above this compressed size, rows are
-# spread over the cluster after the read so that parsing and Parquet encoding
-# of one large month do not stay on that one task.
-SPREAD_ABOVE_BYTES = 256 * 1024 * 1024
 # Parquet codec of the lake.
 LAKE_COMPRESSION = "gzip"
 
 
+class MissingMonthError(ValueError):
+    """A month was listed without a file, or a file's name tells no month."""
+
+
 @dataclass
 class LakeWrite:
     """What one lake write did."""
@@ -115,6 +115,15 @@ def quarantine_times(
     write_quarantine(invalid_time_values(lines.select("source_file", "line", pickup, dropoff), color), quarantine_dir)
 
 
+def clear_quarantine(spark: SparkSession, paths: Sequence[str], quarantine_dir: str) -> None:
+    """Replace what earlier versions of these files left in the quarantine by nothing."""
+    values = T.StructType([f for f in QUARANTINE_SCHEMA.fields if f.name != "source_file"])
+    for name in {p.rstrip("/").rsplit("/", 1)[-1] for p in paths}:
+        entries = f"{quarantine_dir.rstrip('/')}/source_file={name}"
+        if path_exists(spark, entries):
+            spark.createDataFrame([], values).write.mode("overwrite").parquet(entries)
+
+
 def lake_schema(color: str) -> T.StructType:
     return T.StructType(
         parsed_schema(color).fields
@@ -271,8 +280,13 @@ def backfill_months(
     Files with bad time text are read once more, to number their lines and
     write those values to the quarantine; clean files are read once.
 
-    ``spread_partitions`` spreads rows over that many tasks after the read
-    (by default only when a file is larger than ``SPREAD_ABOVE_BYTES``).
+    Every listed month must have a file, and every file a monthly name;
+    otherwise a :class:`MissingMonthError` is raised before anything is
+    written. A file without data lines empties its month. Files of other
+    months are left out.
+
+    A gzip file is read by one task. Its rows are then spread over as many
+    tasks as their size needs, or over ``spread_partitions`` tasks.
 
     With ``resume``, months the commit log already records are skipped, so a
     job restarted after a stop writes only what the stopped run did not
@@ -280,6 +294,11 @@ def backfill_months(
     swapped in only when the job commits.
     """
     months = sorted({int(m) for m in months})
+    named = {p: parse_file_name(p) for p in csv_paths}
+    unnamed = [p for p, key in named.items() if key is None]
+    missing = [m for m in months if (color, int(year), m) not in named.values()]
+    if unnamed or missing:
+        raise MissingMonthError(f"{color} {year}: no file for months {missing}; names without a month: {unnamed}")
     skipped: list[int] = []
     if resume:
         done = committed_months(spark, lake_root, color, year)
@@ -289,8 +308,12 @@ def backfill_months(
             return LakeWrite(skipped_months=skipped)
     # Keys are per file: files of other months are left out by name before
     # anything is read, instead of testing every row.
-    csv_paths = [p for p in csv_paths if parse_file_name(p) in {(color, int(year), m) for m in months}]
+    csv_paths = [p for p, key in named.items() if key in {(color, int(year), m) for m in months}]
     raw = read_trip_csv(spark, csv_paths, color)
+    if spread_partitions:
+        raw = raw.repartition(spread_partitions)
+    else:
+        raw = spark.sql("SELECT /*+ REBALANCE(source_file) */ * FROM {raw}", raw=raw)
     # The lake write also counts, per file, the rows with bad time text; only
     # files that have some are read again to number and quarantine them.
     bad_rows = Observation("bad_time_rows")
@@ -304,17 +327,13 @@ def backfill_months(
             ],
         )
     rows = to_lake_rows(raw, color)
-    if spread_partitions is None:
-        big = largest_file_bytes(spark, csv_paths) > SPREAD_ABOVE_BYTES
-        spread_partitions = spark.sparkContext.defaultParallelism if big else 0
-    if spread_partitions:
-        rows = rows.repartition(spread_partitions)
     result = write_lake(rows, lake_root, color, year, months, max_records_per_file)
     if names:
         counts = bad_rows.get
         dirty = [p for i, p in enumerate(csv_paths) if int(counts.get(f"file_{i}", 0)) > 0]
         if dirty:
             quarantine_times(spark, dirty, color, quarantine_dir)
+        clear_quarantine(spark, [p for p in csv_paths if p not in dirty], quarantine_dir)
     result.skipped_months = skipped
     if resume:
         record_committed(spark, lake_root, color, year, result.rows_per_month)

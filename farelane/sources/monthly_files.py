@@ -37,6 +37,11 @@ def _jvm_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
     """Fully qualified paths matching a glob, sorted by name."""
     fs, hpath = _jvm_fs(spark, pattern)
@@ -44,20 +49,6 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
 
 
-def largest_file_bytes(spark: SparkSession, paths: Iterable[str]) -> int:
-    """Size in bytes of the largest of the files (0 for none), asked concurrently."""
-
-    def size(p: str) -> int:
-        fs, hpath = _jvm_fs(spark, p)
-        return int(fs.getFileStatus(hpath).getLen())
-
-    paths = list(paths)
-    if not paths:
-        return 0
-    with ThreadPoolExecutor(max_workers=min(HEADER_READ_THREADS, len(paths))) as pool:
-        return max(pool.map(size, paths))
-
-
 def read_first_lines(spark: SparkSession, path: str, count: int) -> list[str]:
     """The first ``count`` lines of a (possibly gzip) text file.
 
@@ -177,34 +168,15 @@ def read_trip_csv(
     return out
 
 
-def is_read_whole(spark: SparkSession, path: str) -> bool:
-    """True when a file is read by a single task from its first byte: gzip
-    files cannot be split, and others are split only above the split size."""
-    if path.endswith(".gz"):
-        return True
-    fs, hpath = _jvm_fs(spark, path)
-    split = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
-    return int(fs.getFileStatus(hpath).getLen()) <= split
-
-
-def _size_in_bytes(value: str) -> int:
-    """A Spark size setting such as ``134217728b``, ``128m`` or ``1g`` in bytes."""
-    text = value.strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix):
-            return int(float(text[: -len(suffix)]) * units[suffix])
-    return int(text)
-
-
 def read_trip_csv_prefix(spark: SparkSession, path: str, color: str, n: int) -> DataFrame:
     """The first ``n`` data lines of one CSV file with ``source_file`` and ``line``.
 
-    When the file is read whole by one task, the scan stops after ``n`` rows
+    A gzip file is always read by one task: the scan stops after ``n`` rows
     (a limit right above the reader) and the line is the row's position in
-    that task. Otherwise every line is numbered and the first ``n`` kept.
+    that task. Spark may split any other file, so there every line is numbered
+    and the first ``n`` are kept.
     """
-    if not is_read_whole(spark, path):
+    if not path.endswith(".gz"):
         return read_trip_csv(spark, [path], color, with_lines=True).filter(F.col("line") < n)
     target = TEXT_SCHEMAS[color]
     header = read_header(spark, path)

@@ -23,9 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.keys import file_month, file_year
 from farelane.functions.timestamps import parse_time_text
-from farelane.pipelines.lake import has_invalid_time, lake_schema, parse_times, time_columns
+from farelane.pipelines.lake import has_invalid_time, lake_schema, parse_times, read_lake, time_columns
 from farelane.sources.tables import TEXT_SCHEMAS, parsed_schema
 
+# Files count however old they are: the default leaves out those a week older than the newest.
+MAX_FILE_AGE = "36500d"
 # Files read per micro-batch unless a job says otherwise.
 DEFAULT_FILES_PER_TRIGGER = 2
 
@@ -36,10 +38,15 @@ def file_stream(
     color: str,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Monthly gzip CSV files arriving in ``folder``, with ``source_file``."""
+    """Monthly gzip CSV files arriving in ``folder``, with ``source_file``.
+
+    A file whose header doesn't name the columns in their order stops the stream.
+    """
     return (
         spark.readStream.schema(TEXT_SCHEMAS[color])
         .option("header", True)
+        .option("enforceSchema", False)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(folder)
@@ -295,23 +302,36 @@ def lake_to_warehouse_stream(
     color: str = "yellow",
     max_files_per_trigger: int = 100,
 ) -> None:
-    """Append lake months to a warehouse table as their files land, with a
+    """Load lake months into a warehouse table as their files land, with a
     missing passenger count set to 0 and the month's year and month kept.
 
-    The stream follows the lake's files: a month rewritten in the lake
-    brings new files and lands again.
+    The stream follows the lake's files and tells which months changed. Each
+    of them replaces its partition of the table with what the lake holds, so a
+    month that is rewritten, or a batch that is repeated, counts once.
     """
     cols = [f.name for f in parsed_schema(color).fields]
+
+    def replace_months(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        changed = batch.select("year", "month").distinct()
+        rows = read_lake(session, lake_root, color).join(F.broadcast(changed), ["year", "month"], "left_semi")
+        rows = rows.fillna({"passenger_count": 0}).select(*cols, "year", "month")
+        if session.catalog.tableExists(table):
+            rows.write.mode("overwrite").insertInto(table)
+        else:
+            partitioned = rows.write.partitionBy("year", "month")
+            partitioned.option("partitionOverwriteMode", "dynamic").saveAsTable(table)
+
     months = (
         spark.readStream.schema(lake_schema(color))
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(lake_root)
         .filter(F.col("color") == color)
-        .fillna({"passenger_count": 0})
-        .select(*cols, "year", "month")
     )
     _run(
-        months.writeStream.option("checkpointLocation", checkpoint_dir)
+        months.writeStream.foreachBatch(replace_months)
+        .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .toTable(table)
+        .start()
     )

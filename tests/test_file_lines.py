@@ -139,13 +139,26 @@ def test_preview_reads_the_first_lines_of_each_file(spark, scratch):
 
 
 def test_prefix_of_whole_and_split_files(spark, scratch, small_splits):
-    from farelane.sources.monthly_files import is_read_whole, read_trip_csv_prefix
+    from farelane.sources.monthly_files import read_trip_csv_prefix
 
     folder = os.path.join(scratch, f"prefix-{os.getpid()}")
     os.makedirs(folder, exist_ok=True)
     whole = _write(folder, "yellow_tripdata_2019-01.csv.gz", 3000)
     split = _write(folder, "yellow_tripdata_2019-02.csv", 3000)
-    assert is_read_whole(spark, whole) and not is_read_whole(spark, split)
     for path in (whole, split):
         rows = read_trip_csv_prefix(spark, path, "yellow", 1000).select("line", "trip_distance").collect()
         assert sorted((r["line"], int(r["trip_distance"])) for r in rows) == [(i, i) for i in range(1000)]
+
+
+def test_lines_hold_when_the_number_of_splits_changes(spark, scratch):
+    folder = os.path.join(scratch, f"resplit-{os.getpid()}")
+    os.makedirs(folder, exist_ok=True)
+    path = _write(folder, "yellow_tripdata_2019-02.csv", 5000)
+    try:
+        spark.conf.set("spark.sql.files.minPartitionNum", "7")
+        numbered = read_trip_csv(spark, [path], "yellow", with_lines=True)
+        spark.conf.set("spark.sql.files.minPartitionNum", "2")
+        rows = numbered.select("line", "trip_distance").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sorted((r["line"], int(r["trip_distance"])) for r in rows) == [(i, i) for i in range(5000)]

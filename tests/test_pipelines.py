@@ -232,3 +232,17 @@ def test_lake_month_profile_counts_missing_values(spark, work):
     assert profile[(2, "passenger_count")] == (2, 2)
     assert profile[(2, "VendorID")] == (2, 0)
     assert profile[(1, "fare_amount")] == (4, 4)
+
+
+def test_months_without_a_file_leave_the_lake_alone(spark, work):
+    files, lake_root, quarantine = (os.path.join(work, p) for p in ("files", "lake", "quarantine"))
+    jan = _file(files, 1, JANUARY)
+    lake.csv_to_lake(spark, jan, lake_root, quarantine, "yellow", 2019, 1)
+    before = lake.read_lake(spark, lake_root, "yellow").count()
+    for paths, months in (([], [1]), ([jan], [1, 2]), ([jan, os.path.join(files, "january.csv.gz")], [1])):
+        with pytest.raises(lake.MissingMonthError):
+            lake.backfill_months(spark, paths, lake_root, quarantine, "yellow", 2019, months, resume=True)
+    assert lake.read_lake(spark, lake_root, "yellow").count() == before > 0
+    feb = _file(files, 2, JANUARY)
+    lake.backfill_months(spark, [jan, feb], lake_root, quarantine, "yellow", 2019, [1, 2], resume=True)
+    assert lake.read_lake(spark, lake_root, "yellow", 2019, [2]).count() == before

@@ -115,6 +115,8 @@ def test_lake_months_stream_into_warehouse_once(spark, dirs):
     for m in (1, 2):
         lake.csv_to_lake(spark, os.path.join(staged, f"yellow_tripdata_2019-{m:02d}.csv.gz"), lake_root, q, "yellow", 2019, m)
         ingest.lake_to_warehouse_stream(spark, lake_root, f"{db}.trips", ck)
+    # A month that is written again counts once.
+    lake.csv_to_lake(spark, os.path.join(staged, "yellow_tripdata_2019-01.csv.gz"), lake_root, q, "yellow", 2019, 1)
     ingest.lake_to_warehouse_stream(spark, lake_root, f"{db}.trips", ck)
     table = spark.table(f"{db}.trips")
     assert table.count() == 5
