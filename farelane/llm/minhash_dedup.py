@@ -187,7 +187,8 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     idf = rarity(docs)
     signed = stored(docs.filter("doc_id IS NOT NULL").mapInArrow(_sign(idf), "doc_id long, content binary, keys array<long>"), "signatures")
-    alike = signed.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys"))
+    # Stored, so that Spark can split a text that very many documents have when it joins the groups back.
+    alike = stored(signed.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")), "equal-texts")
     members = alike.select(F.explode("keys").alias("key"), F.col("first_id").alias("doc_id"))
     candidates = stored(_leaders(members), "candidates")
     pairs = candidates.filter("doc_id <> leader").select("doc_id", "leader").distinct()
