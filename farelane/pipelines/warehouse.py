@@ -135,7 +135,7 @@ def create_external_csv_table(
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING csv "
-        f"OPTIONS (path '{path_glob}', header 'true', "
+        f"OPTIONS (path '{path_glob}', header 'true', enforceSchema 'false', "
         "timestampNTZFormat 'yyyy-MM-dd HH:mm:ss', mode 'PERMISSIVE')"
     )
 

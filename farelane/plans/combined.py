@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from farelane.functions.keys import file_color, file_month, file_year
 from farelane.functions.timestamps import parse_time_text
-from farelane.sources.tables import FHV_TRIPS, GREEN_TRIPS, TRIP_FILES, YELLOW_TRIPS, read_table
+from farelane.operators.lookups import attach_zone
+from farelane.pipelines.lake import has_invalid_time
+from farelane.plans.yellow import SQL_TIMES_USABLE, sql_parsed
+from farelane.sources.tables import FHV_TRIPS, GREEN_TRIPS, TAXI_ZONES, TRIP_FILES, YELLOW_TRIPS, read_table
 
 # Columns shared by every colour in the combined trip table.
 UNION_COLUMNS = (
@@ -70,17 +73,9 @@ def all_color_trip_union(yellow: DataFrame, green: DataFrame, fhv: DataFrame) ->
     return y.unionByName(g).unionByName(f)
 
 
-def _sql_parsed(column: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match(trim({column}), "
-        "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-        f"THEN try_strptime(trim({column}), '%Y-%m-%d %H:%M:%S') END"
-    )
-
-
 ALL_COLOR_TRIP_UNION_SQL = f"""
-SELECT 'yellow' AS color, {_sql_parsed('tpep_pickup_datetime')} AS pickup_datetime,
-       {_sql_parsed('tpep_dropoff_datetime')} AS dropoff_datetime,
+SELECT 'yellow' AS color, {sql_parsed('tpep_pickup_datetime')} AS pickup_datetime,
+       {sql_parsed('tpep_dropoff_datetime')} AS dropoff_datetime,
        PULocationID, DOLocationID, passenger_count, trip_distance, tip_amount,
        CAST(NULL AS VARCHAR) AS affiliated_base_number, source_file
 FROM yellow_trips
@@ -180,6 +175,44 @@ FROM listed l LEFT JOIN counts c ON l.file_name = c.source_file AND l.color = c.
 """
 
 
+AMOUNTS = ("fare_amount", "tip_amount", "tolls_amount", "total_amount")
+
+
+def monthly_zone_revenue(yellow: DataFrame, green: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and amounts per colour, month (of the file's name) and pickup zone name.
+
+    Yellow rows with invalid time text are left out, as in the lake. Amounts are
+    added as decimals, so that their order doesn't matter, and rounded to cents;
+    missing ones are skipped. Trips are combined per file and zone id before
+    names are looked up.
+    """
+    columns = ["source_file", "PULocationID", *AMOUNTS]
+    trips = yellow.filter(~has_invalid_time("yellow")).select(*columns).unionByName(green.select(*columns))
+    per_id = trips.groupBy("source_file", "PULocationID").agg(
+        F.count(F.lit(1)).alias("trip_count"), *[F.sum(F.col(c).try_cast("decimal(18,4)")).alias(c) for c in AMOUNTS]
+    )
+    named = attach_zone(per_id, zones, "PULocationID", "pickup", ("Zone",))
+    keys = {"color": file_color("source_file"), "year": file_year("source_file"), "month": file_month("source_file")}
+    return (
+        named.withColumns(keys)
+        .groupBy(*keys, "pickup_zone")
+        .agg(F.sum("trip_count").alias("trip_count"), *[F.round(F.sum(c), 2).cast("double").alias(c) for c in AMOUNTS])
+    )
+
+
+MONTHLY_ZONE_REVENUE_SQL = f"""
+SELECT regexp_extract(source_file, '^([a-z]+)_tripdata_', 1) AS color,
+       CAST(regexp_extract(source_file, '_tripdata_([0-9]{{4}})-([0-9]{{2}})', 1) AS INTEGER) AS year,
+       CAST(regexp_extract(source_file, '_tripdata_([0-9]{{4}})-([0-9]{{2}})', 2) AS INTEGER) AS month,
+       z.Zone AS pickup_zone, CAST(COUNT(*) AS BIGINT) AS trip_count,
+       {", ".join(f"CAST(ROUND(SUM(TRY_CAST({c} AS DECIMAL(18, 4))), 2) AS DOUBLE) AS {c}" for c in AMOUNTS)}
+FROM (SELECT source_file, PULocationID, {", ".join(AMOUNTS)} FROM yellow_trips WHERE {SQL_TIMES_USABLE}
+      UNION ALL SELECT source_file, PULocationID, {", ".join(AMOUNTS)} FROM green_trips) AS t
+LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+GROUP BY 1, 2, 3, 4
+"""
+
+
 # --- jobs over a root folder ------------------------------------------------
 
 
@@ -204,3 +237,8 @@ def monthly_trip_counts_by_color_job(spark: SparkSession, root: str) -> DataFram
 def trip_file_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     """:func:`trip_file_coverage` over the tables under ``root``."""
     return trip_file_coverage(read_table(spark, root, TRIP_FILES), *_three(spark, root))
+
+
+def monthly_zone_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    """:func:`monthly_zone_revenue` over the tables under ``root``."""
+    return monthly_zone_revenue(*(read_table(spark, root, t) for t in (YELLOW_TRIPS, GREEN_TRIPS, TAXI_ZONES)))

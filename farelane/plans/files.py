@@ -53,7 +53,7 @@ def head_preview(
 ) -> DataFrame:
     """The first ``n`` data lines of each file, times parsed (invalid text gives NULL).
 
-    Only those lines are read from each file, however large the file is.
+    Each file is read by one task and no further than those lines, however large it is.
     """
     lines = read_head_rows(spark, paths, color, n)
     cols = [f.name for f in TEXT_SCHEMAS[color].fields]

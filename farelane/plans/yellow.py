@@ -8,15 +8,27 @@ from pyspark.sql import functions as F
 from farelane.functions.keys import file_month, file_year
 from farelane.functions.timestamps import parse_time_text
 from farelane.operators.lookups import attach_zone
+from farelane.pipelines.lake import has_invalid_time
+from farelane.plans import green
 from farelane.sources.tables import TAXI_ZONES, YELLOW_TRIPS, read_table
 
 PICKUP = "tpep_pickup_datetime"
 
-# DuckDB expression: a valid yellow time text parsed, else NULL.
-SQL_PARSED_PICKUP = (
-    "CASE WHEN regexp_full_match(trim(tpep_pickup_datetime), "
-    "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
-    "THEN try_strptime(trim(tpep_pickup_datetime), '%Y-%m-%d %H:%M:%S') END"
+DROPOFF = "tpep_dropoff_datetime"
+
+
+def sql_parsed(column: str) -> str:
+    """DuckDB expression: a valid time text parsed, else NULL."""
+    return (
+        f"CASE WHEN regexp_full_match(trim({column}), "
+        "'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+        f"THEN try_strptime(trim({column}), '%Y-%m-%d %H:%M:%S') END"
+    )
+
+
+# DuckDB condition: no yellow time text is present but invalid.
+SQL_TIMES_USABLE = " AND ".join(
+    f"({c} IS NULL OR trim({c}) IN ('', 'NA') OR {sql_parsed(c)} IS NOT NULL)" for c in (PICKUP, DROPOFF)
 )
 
 
@@ -96,7 +108,7 @@ LATE_ROW_REPORT_SQL = f"""
 SELECT source_file, CAST(year(pu) AS INTEGER) AS pickup_year,
        CAST(month(pu) AS INTEGER) AS pickup_month, CAST(COUNT(*) AS BIGINT) AS trip_count
 FROM (
-  SELECT source_file, {SQL_PARSED_PICKUP} AS pu,
+  SELECT source_file, {sql_parsed(PICKUP)} AS pu,
          CAST(regexp_extract(source_file, '_tripdata_([0-9]{{4}})-([0-9]{{2}})', 1) AS INTEGER) AS fy,
          CAST(regexp_extract(source_file, '_tripdata_([0-9]{{4}})-([0-9]{{2}})', 2) AS INTEGER) AS fm
   FROM yellow_trips
@@ -123,6 +135,28 @@ GROUP BY 1, 2
 """
 
 
+def top_tip_dropoff_zone(trips: DataFrame, zones: DataFrame, origin: str = green.DEFAULT_ORIGIN) -> DataFrame:
+    """The drop-off zone name with the largest single tip on trips from ``origin``.
+
+    Rows with invalid time text are left out, as in the lake; a tip that is not
+    a number counts as missing.
+    """
+    kept = trips.filter(~has_invalid_time("yellow"))
+    return green.top_tip_dropoff_zone(kept.withColumn("tip_amount", F.nanvl("tip_amount", F.lit(None).cast("double"))), zones, origin)
+
+
+TOP_TIP_DROPOFF_ZONE_SQL = f"""
+SELECT dz.Zone AS dropoff_zone, MAX(CASE WHEN NOT isnan(t.tip_amount) THEN t.tip_amount END) AS tip
+FROM yellow_trips t
+LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
+WHERE pz.Zone = 'Skyport Terminal' AND {SQL_TIMES_USABLE}
+GROUP BY dz.Zone
+ORDER BY tip DESC NULLS FIRST, dropoff_zone ASC NULLS LAST
+LIMIT 1
+"""
+
+
 # --- jobs over a root folder ------------------------------------------------
 
 
@@ -148,3 +182,8 @@ def late_row_report_job(spark: SparkSession, root: str) -> DataFrame:
 def pickup_zone_trip_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """:func:`pickup_zone_trip_counts` over the tables under ``root``."""
     return pickup_zone_trip_counts(_yellow(spark, root), read_table(spark, root, TAXI_ZONES))
+
+
+def yellow_top_tip_dropoff_zone_job(spark: SparkSession, root: str, origin: str = green.DEFAULT_ORIGIN) -> DataFrame:
+    """:func:`top_tip_dropoff_zone` over the tables under ``root``."""
+    return top_tip_dropoff_zone(_yellow(spark, root), read_table(spark, root, TAXI_ZONES), origin)

@@ -4,11 +4,14 @@ Columns are matched to the colour's schema **by header name**, never by
 position: files whose headers order columns differently are read in groups
 of equal headers and combined with ``unionByName``. A header naming a
 column the schema does not know fails the read. Types are fixed by the
-schema (no inference pass); time columns stay text until parsed.
+schema (no inference pass); time columns stay text until parsed. A number
+that doesn't parse and a line with too few or too many values fail the read
+with the file's name; empty text and ``NA`` are missing numbers.
 """
 
 from __future__ import annotations
 
+import functools
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Sequence
@@ -118,6 +121,33 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols, *extra)
 
 
+def as_text(schema: T.StructType) -> T.StructType:
+    """The columns of ``schema``, all as text."""
+    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+
+
+def _number(name: str, kind: T.DataType) -> Column:
+    text = F.trim(F.col(name))
+    value = text.try_cast(kind)
+    message = F.concat(F.col("_metadata.file_name"), F.lit(f": {name} is not a number: "), F.col(name))
+    return (
+        F.when(text.isNull() | text.isin("", "NA"), F.lit(None))
+        .when(value.isNull(), F.raise_error(message))
+        .otherwise(value)
+    )
+
+
+def with_numbers(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns, straight from a file reader, as the numbers that ``schema`` asks for."""
+    return rows.withColumns({f.name: _number(f.name, f.dataType) for f in schema.fields if f.dataType != T.StringType()})
+
+
+def _csv_rows(spark: SparkSession, files: list[str], schema: T.StructType, **options) -> DataFrame:
+    # Without column pruning, lines of the wrong length are noticed whatever columns are asked for.
+    reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", columnPruning=False, **options)
+    return with_numbers(reader.schema(as_text(schema)).csv(files), schema)
+
+
 def read_trip_csv(
     spark: SparkSession,
     paths: Iterable[str],
@@ -142,13 +172,7 @@ def read_trip_csv(
     parts = []
     for header, files in groups.items():
         file_schema = _schema_in_order(header, target, files[0])
-        df = (
-            spark.read.option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "PERMISSIVE")
-            .schema(file_schema)
-            .csv(files)
-        )
+        df = _csv_rows(spark, files, file_schema)
         if with_lines:
             df = with_file_lines(df, path="_file_path", keep=keep)
             df = df.withColumn("source_file", base_name("_file_path")).drop("_file_path")
@@ -171,69 +195,28 @@ def read_trip_csv(
 def read_trip_csv_prefix(spark: SparkSession, path: str, color: str, n: int) -> DataFrame:
     """The first ``n`` data lines of one CSV file with ``source_file`` and ``line``.
 
-    A gzip file is always read by one task: the scan stops after ``n`` rows
-    (a limit right above the reader) and the line is the row's position in
-    that task. Spark may split any other file, so there every line is numbered
-    and the first ``n`` are kept.
+    One task reads the file, plain or gzip, and stops after ``n`` lines.
     """
-    if not path.endswith(".gz"):
-        return read_trip_csv(spark, [path], color, with_lines=True).filter(F.col("line") < n)
     target = TEXT_SCHEMAS[color]
     header = read_header(spark, path)
     if not header:
         return read_trip_csv(spark, [path], color, with_lines=True)
-    file_schema = _schema_in_order(header, target, path)
-    scan = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .schema(file_schema)
-        .csv(path)
-    )
+    # A file that may hold line breaks within values is never split, so ids count its lines from 0.
+    scan = _csv_rows(spark, [path], _schema_in_order(header, target, path), multiLine=True)
     name = path.rstrip("/").rsplit("/", 1)[-1]
     prefix = scan.select("*", F.monotonically_increasing_id().alias("line")).limit(n)
     return _conform(prefix.withColumn("source_file", F.lit(name)), target)
 
 
 def read_head_rows(spark: SparkSession, paths: Iterable[str], color: str, n: int) -> DataFrame:
-    """The first ``n`` data lines of each CSV file, with ``source_file`` and
-    ``line``, parsed by header name like :func:`read_trip_csv`.
+    """The first ``n`` data lines of each CSV file, with ``source_file`` and ``line``.
 
-    Only the header and ``n`` lines of each file are read (concurrently);
-    Spark's ``from_csv`` parses them, so a preview of huge files costs a few
-    lines per file instead of a scan.
+    Each file has a task of its own, which reads no further than those lines.
     """
-    target = TEXT_SCHEMAS[color]
-    paths = list(dict.fromkeys(paths))
-    if len(paths) <= 1:
-        heads = [read_first_lines(spark, p, n + 1) for p in paths]
-    else:
-        with ThreadPoolExecutor(max_workers=min(HEADER_READ_THREADS, len(paths))) as pool:
-            heads = list(pool.map(lambda p: read_first_lines(spark, p, n + 1), paths))
-    groups: dict[tuple[str, ...], list[tuple[str, int, str]]] = defaultdict(list)
-    for p, lines in zip(paths, heads):
-        header = split_header(lines[0] if lines else None)
-        name = p.rstrip("/").rsplit("/", 1)[-1]
-        groups[tuple(header)].extend((name, i, text) for i, text in enumerate(lines[1:]))
-    parts = []
-    for header, rows in groups.items():
-        if not header or not rows:
-            continue
-        file_schema = _schema_in_order(header, target, rows[0][0])
-        raw = spark.createDataFrame(rows, "source_file string, line bigint, text string")
-        parsed = raw.select(
-            "source_file", "line", F.from_csv("text", file_schema.simpleString()).alias("_row")
-        ).select("source_file", "line", "_row.*")
-        parts.append(_conform(parsed, target))
-    if not parts:
-        empty = T.StructType(
-            target.fields
-            + [T.StructField("source_file", T.StringType(), True), T.StructField("line", T.LongType(), True)]
-        )
-        return spark.createDataFrame([], empty)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    heads = [read_trip_csv_prefix(spark, p, color, n) for p in dict.fromkeys(paths)]
+    if not heads:
+        return read_trip_csv(spark, [], color, with_lines=True)
+    return functools.reduce(DataFrame.unionByName, heads)
 
 
 def read_trip_parquet(spark: SparkSession, paths: Sequence[str], color: str) -> DataFrame:

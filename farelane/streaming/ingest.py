@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farelane.functions.keys import file_month, file_year
 from farelane.functions.timestamps import parse_time_text
 from farelane.pipelines.lake import has_invalid_time, lake_schema, parse_times, read_lake, time_columns
+from farelane.sources.monthly_files import as_text, with_numbers
 from farelane.sources.tables import TEXT_SCHEMAS, parsed_schema
 
 # Files count however old they are: the default leaves out those a week older than the newest.
@@ -40,18 +41,20 @@ def file_stream(
 ) -> DataFrame:
     """Monthly gzip CSV files arriving in ``folder``, with ``source_file``.
 
-    A file whose header doesn't name the columns in their order stops the stream.
+    A file whose header doesn't name the columns in their order stops the stream,
+    as do numbers that don't parse and lines of the wrong length.
     """
-    return (
-        spark.readStream.schema(TEXT_SCHEMAS[color])
+    rows = (
+        spark.readStream.schema(as_text(TEXT_SCHEMAS[color]))
         .option("header", True)
         .option("enforceSchema", False)
+        .option("mode", "FAILFAST")
+        .option("columnPruning", False)
         .option("maxFileAge", MAX_FILE_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(folder)
-        .withColumn("source_file", F.col("_metadata.file_name"))
     )
+    return with_numbers(rows, TEXT_SCHEMAS[color]).withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def sink_schema(color: str) -> T.StructType:

@@ -36,9 +36,11 @@ CASES = [
     (yellow.duplicate_row_audit_job, yellow.DUPLICATE_ROW_AUDIT_SQL),
     (yellow.late_row_report_job, yellow.LATE_ROW_REPORT_SQL),
     (yellow.pickup_zone_trip_counts_job, yellow.PICKUP_ZONE_TRIP_COUNTS_SQL),
+    (yellow.yellow_top_tip_dropoff_zone_job, yellow.TOP_TIP_DROPOFF_ZONE_SQL),
     (combined.all_color_trip_union_job, combined.ALL_COLOR_TRIP_UNION_SQL),
     (combined.monthly_trip_counts_by_color_job, combined.MONTHLY_TRIP_COUNTS_BY_COLOR_SQL),
     (combined.trip_file_coverage_job, combined.TRIP_FILE_COVERAGE_SQL),
+    (combined.monthly_zone_revenue_job, combined.MONTHLY_ZONE_REVENUE_SQL),
     (requests.load_request_expansion_job, requests.LOAD_REQUEST_EXPANSION_SQL),
 ]
 
