@@ -2,7 +2,8 @@
 
 The manifest (one row per file) is spread over tasks; each task downloads
 its files into a landing folder, streaming the bytes without holding a file
-in memory, and reports a status per file. A failed or missing URL does not
+in memory, and reports a status per file. A gzip file counts as loaded only if
+it unpacks to its end. A failed or missing URL does not
 stop the other files. Re-running a task rewrites the same landing files, so
 retries are harmless. Spark then reads the landed files in parallel.
 """
@@ -61,6 +62,10 @@ def _fetcher(landing_dir: str, rewrite_from: str | None, rewrite_to: str | None)
                 try:
                     with urllib.request.urlopen(source) as response, filesystem.open_output_stream(target, compression=None) as sink:
                         shutil.copyfileobj(response, sink, length=1 << 20)
+                    if file_name.endswith(".gz"):
+                        with filesystem.open_input_stream(target, compression="gzip") as unpacked:
+                            while unpacked.read(1 << 20):
+                                pass
                     out.append((file_name, url, "loaded", f"{reported}/{file_name}"))
                 except Exception as exc:  # the status records why this file failed
                     out.append((file_name, url, f"failed: {type(exc).__name__}", None))

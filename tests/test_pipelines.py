@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.pipelines import database, lake, warehouse
-from farelane.pipelines.manifest import url_manifest_ingest
+from farelane.pipelines.manifest import manifest_to_lake, url_manifest_ingest
+from farelane.plans.files import head_preview
 from farelane.sources.jdbc import jdbc_properties
 from farelane.sources.tables import TEXT_SCHEMAS
 
@@ -246,3 +247,66 @@ def test_months_without_a_file_leave_the_lake_alone(spark, work):
     feb = _file(files, 2, JANUARY)
     lake.backfill_months(spark, [jan, feb], lake_root, quarantine, "yellow", 2019, [1, 2], resume=True)
     assert lake.read_lake(spark, lake_root, "yellow", 2019, [2]).count() == before
+
+
+def test_bad_numbers_and_broken_lines_fail_with_the_file_name(spark, work):
+    lake_root, quarantine = (os.path.join(work, p) for p in ("lake", "quarantine"))
+    # Deliberately corrupted rows, made up for the test.
+    for number, broken in enumerate((_row("2019-01-01 00:00:00", distance="12x5"), "1,2019-01-01 00:00:00")):
+        path = _file(os.path.join(work, f"files{number}"), 1, [*JANUARY, broken])
+        with pytest.raises(Exception, match="yellow_tripdata_2019-01"):
+            lake.csv_to_lake(spark, path, lake_root, quarantine, "yellow", 2019, 1)
+    path = _file(os.path.join(work, "files"), 1, [_row("2019-01-01 00:00:00", distance="NA")])
+    lake.csv_to_lake(spark, path, lake_root, quarantine, "yellow", 2019, 1)
+    assert [r["trip_distance"] for r in lake.read_lake(spark, lake_root, "yellow").collect()] == [None]
+
+
+def test_preview_shows_the_same_lines_of_plain_and_gzip_files(spark, work):
+    rows = ["", *[_row("2019-01-01 00:00:00", distance=str(n)) for n in range(5)]]
+    rows.insert(2, "")
+    packed = _file(work, 1, rows)
+    plain = packed.removesuffix(".gz")
+    with gzip.open(packed) as source, open(plain, "wb") as target:
+        target.write(source.read())
+    shown = head_preview(spark, [packed, plain], "yellow", 3).collect()
+    assert sorted((r["source_file"].endswith(".gz"), r["line"], r["trip_distance"]) for r in shown) == [
+        (gz, n, float(n)) for gz in (False, True) for n in range(3)
+    ]
+
+
+def test_manifest_files_become_lake_months(spark, work):
+    files, landing, lake_root, quarantine = (os.path.join(work, p) for p in ("files", "landing", "lake", "quarantine"))
+    _file(files, 1, JANUARY)
+    _file(files, 2, [])
+    _file(files, 4, [_row("2019-04-01 00:00:00", distance="12x5")])  # a deliberately broken number
+    with open(_file(files, 5, JANUARY * 100), "r+b") as cut_off:
+        cut_off.truncate(60)
+    base = "https://example.invalid/y/"
+    names = [f"yellow_tripdata_2019-{m:02d}.csv.gz" for m in range(1, 7)]
+    listing = spark.createDataFrame(
+        [(n, "yellow", 2019, m, None if m == 3 else base + n) for m, n in enumerate(names, 1)],
+        "file_name string, color string, year bigint, month bigint, url string",
+    ).withColumn("published_at", F.lit("2019-04-01 00:00:00").cast("timestamp_ntz"))
+    for _ in range(2):
+        report = manifest_to_lake(
+            spark, listing, ["yellow", "green"], 2019, landing, lake_root, quarantine, base, f"file://{files}/"
+        )
+        assert sorted(tuple(r)[2:] for r in report.collect() if r["file_name"] == names[0]) == [("loaded", 4, 2)]
+        assert {r["file_name"]: r["status"] for r in report.collect()} == dict(
+            zip(names, ["loaded", "loaded", "no_url", "failed", "failed", "failed"])
+        )
+    assert lake.read_lake(spark, lake_root, "yellow").count() == 4
+
+
+def test_top_tip_from_database_tables(spark, work):
+    url = f"jdbc:derby:memory:tips-{uuid.uuid4().hex[:8]};create=true"
+    props = jdbc_properties(DERBY, pushDownPredicate="false")
+    zones = spark.createDataFrame([(1, "B", "Port"), (2, "B", "Mill"), (3, "B", "Mill"), (4, "B", "Arch")], "LocationID long, Borough string, Zone string")
+    schema = "PULocationID long, DOLocationID long, tip_amount double"
+    trips = spark.createDataFrame([(1, 2, 3.0), (1, 3, 7.0), (1, 4, 7.0), (2, 4, 99.0), (None, 4, 99.0)], schema)
+    for _ in range(2):  # ties go to the smaller name, and loading again changes nothing
+        found = database.top_tip_dropoff_zone_in_database(trips, zones, url, props, "Port")
+        assert [tuple(r) for r in found.collect()] == [("Arch", 7.0)]
+    unknown = trips.union(spark.createDataFrame([(1, 9, None)], schema))
+    found = database.top_tip_dropoff_zone_in_database(unknown, zones, url, props, "Port")
+    assert [tuple(r) for r in found.collect()] == [(None, None)]
