@@ -26,7 +26,9 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Distinct words whose ids a worker keeps.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
+#: Documents that a worker encodes together.
+BATCH_DOCUMENTS = 64
 
 
 class WordTokenizer:
@@ -71,7 +73,7 @@ def _pieces(path: str, longest: int, with_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(path)
         for whole in batches:
-            for batch in (whole.slice(start, 256) for start in range(0, whole.num_rows, 256)):
+            for batch in (whole.slice(start, BATCH_DOCUMENTS) for start in range(0, whole.num_rows, BATCH_DOCUMENTS)):
                 rows = []
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"].to_pylist())):
                     ids, start = np.append(ids, np.uint32(END_OF_DOCUMENT)).astype("<u4"), 0

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Sequence
 
 #: Distinct words whose tokens a worker keeps.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 150_000
 
 # Letters of Western languages, with at most one space before them and ASCII punctuation behind.
 _SIMPLE = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -32,19 +34,19 @@ class Subwords:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._characters = {byte: character for character, byte in byte_of_character().items()}
-        self._known: dict[str, list[int]] = {}
+        self._known: dict[str, array] = {}
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, by the tokenizer itself."""
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _unsplit(self, text: str) -> list[int]:
+    def _unsplit(self, text: str) -> array:
         if text not in self._known:
             written = text.encode().decode("latin-1").translate(self._characters)
-            self._known[text] = [x.id for x in self.tokenizer.model.tokenize(written)]
+            self._known[text] = array("I", [x.id for x in self.tokenizer.model.tokenize(written)])
         return self._known[text]
 
-    def encode_words(self, words: list[str], lower: bool = False) -> list[list[int]]:
+    def encode_words(self, words: list[str], lower: bool = False) -> list[Sequence[int]]:
         """The ids of each word, the same as :meth:`encode_batch` gives.
 
         Letters and the punctuation behind them are always split, so their tokens are

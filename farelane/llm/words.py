@@ -19,7 +19,7 @@ SHINGLE_WORDS = 5
 #: Bytes hashed at once; also where an endless word is cut.
 BLOCK_BYTES = 1 << 18
 #: Texts are taken together up to about this many bytes.
-GROUP_BYTES = 1 << 22
+GROUP_BYTES = 1 << 20
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
@@ -82,7 +82,7 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_groups(texts: pa.Array) -> Iterator[WordGroup]:
-    """The words of ``texts`` (NULL: none), a few megabytes of text at a time."""
+    """The words of ``texts`` (NULL: none), about a megabyte of text at a time."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
