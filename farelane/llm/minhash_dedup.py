@@ -5,17 +5,21 @@ how rare they are in the corpus. Improved consistent weighted sampling (Ioffe,
 2010) draws samples from it so that two documents draw the same one with a
 probability equal to their weighted Jaccard similarity. Documents that agree on a
 pair of samples share a bucket. In each bucket every document is compared with one
-leader, never with all others, and links of at least the wanted similarity join
-documents to groups.
+leader, and links of at least the wanted similarity join documents to groups.
+
+Documents that met another group than their own in a bucket may still belong to it,
+as those that share a template do. Two such documents can only be similar if they share
+one of their rarest shingles, so all pairs that do are compared, except those that
+are in one group already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.components import components
@@ -31,6 +35,13 @@ COUNTER_BITS = 16
 #: Shingles in at most this share of documents count as equally rare; well above what other shingles add to a counter.
 RARE_SHARE = 0.02
 HASH_BITS = 32
+#: A bucket is compared pair by pair from so many open pairs per document down; before that, leaders join its documents.
+CROWD = 16
+#: Leaders that a crowded bucket gets one after another before its open pairs are compared, however many.
+LEADER_ROUNDS = 2
+LEADER_COLUMNS = ("doc_id", "component", "total", "before")
+#: Sums of weights in another order may differ by this share.
+ROUNDING = 1e-6
 
 
 def shingle_sets(group: WordGroup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,6 +186,88 @@ def _leaders(members: DataFrame) -> DataFrame:
     return shared.join(leaders, "key").select("key", "doc_id", "leader")
 
 
+def _weighted_shingles(idf: np.ndarray):
+    """A row for each shingle of each document, with its weight and that of the whole document."""
+
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, row in zip(batch["doc_id"], batch["shingles"]):
+                hashes, counts = np.frombuffer(row.as_py(), "<u4").reshape(2, -1)
+                weights = idf[hashes >> np.uint32(HASH_BITS - COUNTER_BITS)] * counts.astype(np.float64)
+                columns = [pa.array(np.full(len(hashes), x)) for x in (doc_id.as_py(), weights.sum())]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), columns[0], pa.array(weights), columns[1]], ["key", "doc_id", "weight", "total"])
+
+    return weighted
+
+
+def _rare_shingles(sets: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest shingles (``key``) of each document, of which similar documents share at least one.
+
+    What a document has alone weighs at most ``1 - similarity`` of it. So, in one order
+    for all documents, at most so much stands ``before`` its first shingle in common with a
+    similar one. For the lighter document of a pair it is even less; such rows are ``front``.
+    """
+    shingles = sets.mapInArrow(_weighted_shingles(idf), "key long, doc_id long, weight double, total double")
+    common = stored(shingles.groupBy("key").agg(F.count("*").alias("documents")).filter("documents > 1"), "common-shingles")
+    shared = stored(shingles.join(common, "key"), "shared-shingles")
+    own = Window.partitionBy("doc_id")
+    before = F.sum("weight").over(own.orderBy("documents", "key").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("weight")
+    rows = shared.withColumn("before", before + F.col("total") - F.sum("weight").over(own))
+    front = F.col("before") <= ((1 - similarity) / (1 + similarity) + ROUNDING) * F.col("total")
+    return rows.filter(F.col("before") <= (1 - similarity + ROUNDING) * F.col("total")).select("key", "doc_id", "total", "before", front.alias("front"))
+
+
+def _with_component(members: DataFrame, links: DataFrame) -> DataFrame:
+    grouped = components(links).withColumnRenamed("id", "doc_id")
+    return stored(members.join(grouped, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "members")
+
+
+def _open_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Those of ``members`` whose bucket still holds pairs to compare, from several groups of ``links``.
+
+    Adds the document's ``component``, the ``largest`` one of the bucket, its
+    documents ``n`` and about how many ``pairs`` are open.
+    """
+    members = _with_component(members, links)
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.count_if("front").alias("fronts"))
+    sizes = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("fronts").alias("fronts"), F.max(F.struct("n", "fronts", "component")).alias("most"))
+    small = F.col("fronts") - F.col("most.fronts")
+    pairs = small * F.col("n") + (F.col("n") - F.col("most.n") - small) * F.col("most.fronts")
+    sizes = sizes.select("key", "n", pairs.alias("pairs"), F.col("most.component").alias("largest")).filter("pairs > 0")
+    return stored(members.join(stored(sizes, "open-sizes"), "key"), "open-buckets")
+
+
+def _open_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of rows of a bucket of which one is ``front`` and one isn't in the largest group."""
+
+    def others(condition: str) -> DataFrame:
+        return members.filter(condition).select("key", *(F.col(x).alias(f"other_{x}") for x in LEADER_COLUMNS))
+
+    return members.join(others("front AND component <> largest"), "key").union(
+        members.filter("NOT front AND component <> largest").join(others("front AND component = largest"), "key")
+    )
+
+
+def _compare_groups(members: DataFrame, links: DataFrame, similarity: float, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``links`` and those between its groups that the buckets of ``members`` hold."""
+    # What follows the first common shingle has to suffice for the overlap of a similar pair.
+    rest = F.least(F.col("total") - F.col("before"), F.col("other_total") - F.col("other_before"))
+    possible = rest >= (similarity / (1 + similarity) - ROUNDING) * (F.col("total") + F.col("other_total"))
+    for number in range(LEADER_ROUNDS + 1):
+        rows = _open_buckets(members, links)
+        if rows.isEmpty():
+            break
+        few = F.col("pairs") <= (CROWD * F.col("n") if number < LEADER_ROUNDS else F.col("pairs"))
+        crowded = rows.filter(~few)
+        chosen = crowded.filter("front").groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(number)), *LEADER_COLUMNS)).alias("chosen"))
+        led = crowded.join(stored(chosen.select("key", *(F.col(f"chosen.{x}").alias(f"other_{x}") for x in LEADER_COLUMNS)), "leaders"), "key")
+        pairs = _open_pairs(rows.filter(few)).union(led).filter(possible & (F.col("component") != F.col("other_component")))
+        links = links.union(verified(pairs.select(F.greatest("doc_id", "other_doc_id").alias("doc_id"), F.least("doc_id", "other_doc_id").alias("leader")).distinct()))
+        # A leader has been compared with its whole bucket.
+        members = led.filter("doc_id <> other_doc_id").select(*members.columns)
+    return links
+
+
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text, ...): ``doc_id``, ``group_id`` and ``kept``.
 
@@ -201,10 +294,11 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         return stored(pairs.join(sets, "doc_id").join(others, "leader").mapInArrow(_similar(idf, similarity), "doc_id long, leader long"), "near-links")
 
     links = verified(pairs)
-    # Those that no leader matched are led by one of themselves in a second pass.
-    linked = links.select("doc_id").union(links.select("leader")).distinct()
-    left = _leaders(candidates.join(linked, "doc_id", "left_anti").select("key", "doc_id"))
-    links = links.union(verified(left.filter("doc_id <> leader").select("doc_id", "leader").distinct()))
+    met = _with_component(candidates.select("key", "doc_id"), links)
+    several = met.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
+    unsure = met.join(stored(several.select("key"), "open-keys"), "key").select("doc_id").distinct()
+    rare = _rare_shingles(sets.join(unsure, "doc_id", "left_semi"), idf, similarity)
+    links = _compare_groups(rare, links, similarity, verified)
     grouped = components(links).withColumnsRenamed({"id": "first_id", "component": "group_id"})
     same = signed.select("doc_id", "content").join(alike.select("content", "first_id"), "content")
     found = same.join(grouped, "first_id", "left").select("doc_id", F.coalesce("group_id", "first_id").alias("group_id")).filter("doc_id <> group_id").distinct()

@@ -61,6 +61,18 @@ def test_near_groups(spark, documents, prose):
     assert {tuple(row) for row in near_groups(unnamed).collect()} == {(None, None, True), (1, 1, True)}
 
 
+def test_near_copies_that_share_a_template_with_many(documents, prose):
+    # Every document is three quarters template; each has one near copy among 150 others.
+    template, texts = prose(40, 300), [prose(1000 + n, 6) for n in range(16_000)]
+    first = len(texts)
+    for number in range(150):
+        own = prose(100 + number, 100).split()
+        changed = [*own[:62], *prose(500 + number, 38).split()]
+        texts += [f"{template} {' '.join(own)}", f"{template} {' '.join(changed)}"]
+    found = {row["doc_id"]: row["group_id"] for row in near_groups(documents(texts)).collect()}
+    assert found == {n: n if n < first else n - (n - first) % 2 for n in range(len(texts))}
+
+
 def test_compact_windows_match_their_definition():
     draw = np.random.default_rng(0)
     for size in (3, 10, 200):
