@@ -1,7 +1,8 @@
 """URL filtering by listed rules and, beyond them, by learned path templates.
 
-The paths of each host form a tree. Going down level by level, segments that few pages
-have become a wildcard, so ``/en/825`` and ``/en/71`` meet in ``/en/*``. Pages that a
+The paths of each host form a tree. Going down level by level, segments that only a small
+share of the URLs has become a wildcard, so ``/en/825`` and ``/en/71`` meet in ``/en/*``. The
+share is judged over all hosts, so that small and large ones get the same templates. Pages that a
 rule decides are the labelled examples. A template whose share of blocked examples
 can't be told apart from that of the same template on all hosts is merged with it, and
 a template is rejected when its smoothed share is at least one half.
@@ -14,12 +15,14 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.llm.storage import stored
+
 #: Verdict and prefix (host, then path) of each listed rule.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
 #: Levels of a path that a template tells apart; all below are one wildcard.
 LEVELS = 3
-#: Segments on fewer pages of their branch become a wildcard.
-SEGMENT_PAGES = 20
+#: Segments that a smaller share of the other URLs of their branch has become a wildcard.
+SEGMENT_SHARE = 0.01
 #: Examples that the wider estimate counts for.
 SMOOTHING = 5.0
 #: Standard errors from which a template differs from its like on all hosts.
@@ -47,17 +50,32 @@ def _first_rule(rules: tuple[tuple[str, str], ...], value: int) -> Column:
     return chosen
 
 
+def _named_segments(tree: DataFrame) -> DataFrame:
+    """``template`` and ``segment`` of the segments that stay in templates.
+
+    Counts how likely another URL of the branch has the segment too, on the same host or
+    on any. This doesn't depend on how many URLs there are, and is 0 for a segment seen once.
+    """
+    own = stored(tree.filter("segment IS NOT NULL").groupBy("template", "host", "segment").agg(F.count("*").alias("n")), "segments")
+    hosts = stored(own.groupBy("template", "host").agg(F.sum("n").alias("of_host")), "branches")
+    every = hosts.groupBy("template").agg(F.sum("of_host").alias("of_all"))
+    again = F.sum(F.when(F.col("of_host") > 1, F.col("n") * (F.col("n") - 1) / (F.col("of_host") - 1)))
+    seen = F.sum(F.when(F.col("of_host") > 1, F.col("n")))
+    shares = own.join(hosts, ["template", "host"]).groupBy("template", "segment").agg((again / seen).alias("on_host"), F.sum("n").alias("n"))
+    on_all = (F.col("n") - 1) / F.greatest(F.lit(1), F.col("of_all") - 1)
+    common = shares.join(stored(every, "levels"), "template").filter(F.greatest("on_host", on_all) >= SEGMENT_SHARE)
+    return stored(common.select("template", "segment", F.lit(True).alias("named")), "named-segments")
+
+
 def path_templates(urls: DataFrame) -> DataFrame:
-    """``urls`` (host, path, n, ...) with the ``template`` of each path in the tree of its host."""
+    """``urls`` (host, path, ...; each once) with the ``template`` of each path in the tree of its host."""
     segment = F.split("path", "/")
     tree = urls.withColumn("template", F.lit(""))
     for level in range(1, LEVELS + 1):
         tree = tree.withColumn("segment", F.try_element_at(segment, F.lit(level + 1)))
-        branch = ["host", "template", "segment"]
-        common = tree.groupBy(*branch).agg(F.sum("n").alias("pages")).filter(F.col("pages") >= SEGMENT_PAGES)
-        named = F.when(F.col("pages").isNull(), "*").otherwise(F.col("segment"))
+        named = F.when(F.col("named"), F.col("segment")).otherwise("*")
         longer = F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), named))
-        tree = tree.join(common, branch, "left").withColumn("template", longer).drop("pages", "segment")
+        tree = tree.join(_named_segments(tree), ["template", "segment"], "left").withColumn("template", longer).drop("named", "segment")
     return tree.withColumn("template", F.when(F.size(segment) > LEVELS + 1, F.concat("template", F.lit("/*"))).otherwise(F.col("template")))
 
 

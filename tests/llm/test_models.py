@@ -95,6 +95,14 @@ def test_url_verdicts(spark):
     assert learned == {("spam.net", "block"), ("fine.net", "allow")}
 
 
+def test_url_verdicts_do_not_depend_on_the_size_of_a_host(spark):
+    urls = [f"https://site{n % 40}.com/{'de' if n % 2 else 'fr'}/{n}" for n in range(400)]
+    small = [f"https://small{n}.net/{section}/{n}{k}" for n in range(10) for section in ("de", "fr") for k in range(2)]
+    for pages in (small, small * 30):
+        rows = judged_urls(spark.createDataFrame(list(enumerate(urls + pages)), "page_id long, url string")).filter("host LIKE 'small%'").collect()
+        assert len(rows) == len(pages) and all(row["verdict"] == ("block" if row["path"].startswith("/de/") else "allow") for row in rows)
+
+
 def test_nearest_matches_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(300, 8)).round(2)
