@@ -108,6 +108,17 @@ def test_repeated_passages(documents, prose):
     assert without_ranges("One, two. Three!", [(1, 2)]) == "One, Three!"
 
 
+def test_passages_around_a_common_line(documents, prose):
+    # The first document has the line alone; each later pair shares a passage that contains it.
+    line, texts = prose(50, 40), []
+    texts.append(f"{prose(51, 60)} {line} {prose(52, 60)}")
+    for number in range(40):
+        passage = f"{prose(100 + number, 8)} {line} {prose(200 + number, 7)}"
+        texts += [f"{prose(300 + 2 * number + k, 60)} {passage} {prose(400 + 2 * number + k, 60)}" for k in range(2)]
+    found = {(row["doc_id"], row["source_id"]) for row in repeated_passages(documents(texts)).collect()}
+    assert found == {(n + 1, n) for n in range(1, 81, 2)}
+
+
 def test_repeated_strings_match_brute_force(spark, documents, prose):
     shared, long = prose(12, 200)[:700], prose(13, 60_000)
     texts = [*ODD_TEXTS, long, shared + "1", "q" * 5 + shared[100:600], "ab" * 900 + shared[: STRING_BYTES - 1], long[250_000:263_000] + "é" * 500, shared[150:560]]
