@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from farelane.llm.toxicity import held_out
 from farelane.llm.words import GROUP_BYTES, mix
 
-#: At most about so many documents are learned from.
+#: At most about so many documents are learned from, evenly divided among the languages.
 TRAINING_DOCUMENTS = 20_000
 #: The most frequent n-grams of a language that the filter takes in.
 LANGUAGE_NGRAMS = 30_000
@@ -142,8 +142,10 @@ def languages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, usable.count()))
-    known = learn_languages(usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n"))
+    # A rare language is learned from all its documents, however large the table is.
+    share = F.lit(TRAINING_DOCUMENTS / max(1, sizes.count())) / F.col("n")
+    known = learn_languages(usable.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)))
     found = docs.select("doc_id", "text").mapInArrow(_predict(known), "doc_id long, lang_pred string, score double")
     return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 

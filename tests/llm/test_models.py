@@ -81,6 +81,13 @@ def test_languages(spark):
     assert [found[1000 + n]["lang_pred"] == "und" for n in range(len(ODD_TEXTS))] == [True] * 4 + [False] * 4
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr("farelane.llm.language_id.TRAINING_DOCUMENTS", 40)
+    rows = [(n, "что это как для они" if n % 500 == 0 else "the that with from this", "cc" if n % 500 == 0 else "aa") for n in range(4000)]
+    found = languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).filter("doc_id % 500 = 0").collect()
+    assert {row["lang_pred"] for row in found} == {"cc"}
+
+
 def test_url_verdicts(spark):
     urls = [None, "", "no scheme", "http://A.Example.ORG/en/12?x", "http://b.com", "x://notexample.org/es/1#a", "http://example.org/es/1", "https://a.com/de/5", "https://a.com/fr/5"]
     urls += [f"https://spam.com/de/{n}" for n in range(60)] + [f"https://spam.net/de/{n}" for n in range(60)] + [f"https://fine.net/fr/{n}" for n in range(60)]
