@@ -32,6 +32,8 @@ RESULTS = 10
 BLOCK_ITEMS = 1000
 #: Documents below a node that is not split again.
 LEAF_DOCUMENTS = 64
+#: Times that a split into halves is improved.
+SPLIT_ROUNDS = 4
 #: Share of a document's length in how much its counts are damped, in percent.
 LENGTH_PERCENT = 90
 
@@ -115,8 +117,14 @@ class BallTree:
             return node
         one = self._dense(vectors, int(distance.sum(axis=1).argmax()))
         other = self._dense(vectors, int((square.sum(axis=1) - 2 * vectors.dot(one)).argmax()))
-        along = np.argsort(vectors.dot(one - other), kind="stable")
-        halves = along[: count // 2], along[count // 2 :]
+        direction = one - other
+        for _ in range(SPLIT_ROUNDS):
+            along = np.argsort(vectors.dot(direction), kind="stable")
+            halves = along[: count // 2], along[count // 2 :]
+            # From one half's centroid to the other's; similar documents gather on one side.
+            side = np.ones(count)
+            side[halves[0]] = -1
+            direction = np.bincount(vectors.terms, weights=vectors.values * np.repeat(side, np.diff(vectors.starts)), minlength=len(self._roots))
         left = self._grow(rows[halves[0]], vectors.take(halves[0]), first)
         self._children[node] = left, self._grow(rows[halves[1]], vectors.take(halves[1]), first + count // 2)
         return node
