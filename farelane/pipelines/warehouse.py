@@ -130,13 +130,17 @@ def lake_months_to_warehouse(
 def create_external_csv_table(
     spark: SparkSession, table: str, schema: T.StructType, path_glob: str
 ) -> None:
-    """Create or replace a table over gzip CSV files with a header, left in place."""
+    """Create or replace a table over gzip CSV files with a header, left in place.
+
+    A line with too few or too many values stops every query that reads its file, and a
+    value that doesn't fit its column those that ask for the column.
+    """
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({columns}) USING csv "
         f"OPTIONS (path '{path_glob}', header 'true', enforceSchema 'false', "
-        "timestampNTZFormat 'yyyy-MM-dd HH:mm:ss', mode 'PERMISSIVE')"
+        "timestampNTZFormat 'yyyy-MM-dd HH:mm:ss', mode 'FAILFAST', columnPruning 'false')"
     )
 
 

@@ -6,12 +6,16 @@ in memory, and reports a status per file. A gzip file counts as loaded only if
 it unpacks to its end. A failed or missing URL does not
 stop the other files. Re-running a task rewrites the same landing files, so
 retries are harmless. Spark then reads the landed files in parallel.
+
+The landing folder must be one that all executors and the driver share. Each fetch puts a
+small file there first, and a task that doesn't see it stops the job.
 """
 
 from __future__ import annotations
 
 import shutil
 import urllib.request
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,6 +33,10 @@ FETCH_SCHEMA = T.StructType(
 )
 
 
+class LandingFolderError(RuntimeError):
+    """An executor doesn't see the landing folder that the driver sees."""
+
+
 def _local_or_uri(path: str) -> str:
     """pyarrow wants ``file:///x`` or a plain path; Hadoop writes ``file:/x``."""
     if path.startswith("file:") and not path.startswith("file://"):
@@ -36,7 +44,18 @@ def _local_or_uri(path: str) -> str:
     return path
 
 
-def _fetcher(landing_dir: str, rewrite_from: str | None, rewrite_to: str | None):
+def _mark(spark: SparkSession, landing_dir: str) -> tuple[str, str]:
+    """The full address of the landing folder, and the name of a new, empty file in it."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(landing_dir)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker = jvm.org.apache.hadoop.fs.Path(folder, f"_shared-{uuid.uuid4().hex[:12]}")
+    fs.create(marker).close()
+    fs.deleteOnExit(marker)
+    return fs.makeQualified(folder).toString(), marker.getName()
+
+
+def _fetcher(landing_dir: str, marker: str, rewrite_from: str | None, rewrite_to: str | None):
     # Resolved here so the task closure needs nothing from this package.
     landing = _local_or_uri(landing_dir)
     reported = landing_dir.rstrip("/")
@@ -48,7 +67,8 @@ def _fetcher(landing_dir: str, rewrite_from: str | None, rewrite_to: str | None)
             filesystem, base = pafs.FileSystem.from_uri(landing)
         else:
             filesystem, base = pafs.LocalFileSystem(), landing
-        filesystem.create_dir(base, recursive=True)
+        if filesystem.get_file_info(f"{base.rstrip('/')}/{marker}").type == pafs.FileType.NotFound:
+            raise LandingFolderError(f"{reported} is not a folder that all executors share")
         for batch in batches:
             out = []
             for file_name, url in zip(batch["file_name"], batch["url"]):
@@ -87,11 +107,12 @@ def fetch_files(
     example a local copy) while the report keeps the URL as listed.
     """
     spark = manifest.sparkSession
+    landing_dir, marker = _mark(spark, landing_dir)
     n = parallelism or spark.sparkContext.defaultParallelism
     return (
         manifest.select("file_name", "url")
         .repartition(n, "file_name")
-        .mapInPandas(_fetcher(landing_dir, rewrite_from, rewrite_to), FETCH_SCHEMA)
+        .mapInPandas(_fetcher(landing_dir, marker, rewrite_from, rewrite_to), FETCH_SCHEMA)
     )
 
 

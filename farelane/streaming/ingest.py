@@ -310,7 +310,8 @@ def lake_to_warehouse_stream(
 
     The stream follows the lake's files and tells which months changed. Each
     of them replaces its partition of the table with what the lake holds, so a
-    month that is rewritten, or a batch that is repeated, counts once.
+    month that is rewritten, or a batch that is repeated, counts once. The table
+    is created if absent; one declared beforehand must be partitioned by year and month.
     """
     cols = [f.name for f in parsed_schema(color).fields]
 
@@ -320,10 +321,11 @@ def lake_to_warehouse_stream(
         rows = read_lake(session, lake_root, color).join(F.broadcast(changed), ["year", "month"], "left_semi")
         rows = rows.fillna({"passenger_count": 0}).select(*cols, "year", "month")
         if session.catalog.tableExists(table):
-            rows.write.mode("overwrite").insertInto(table)
+            # The stream has a session of its own. Only months that the rows belong to are replaced.
+            session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+            rows.select(*session.table(table).columns).write.mode("overwrite").insertInto(table)
         else:
-            partitioned = rows.write.partitionBy("year", "month")
-            partitioned.option("partitionOverwriteMode", "dynamic").saveAsTable(table)
+            rows.write.partitionBy("year", "month").saveAsTable(table)
 
     months = (
         spark.readStream.schema(lake_schema(color))
