@@ -13,19 +13,25 @@ or ship the package and submit the module file::
         --tables s3a://bucket/tables --out s3a://bucket/reports/fhv_base_count
 
     python -m farelane ingest --watch s3a://bucket/arrivals \
-        --sink s3a://bucket/trips --quarantine s3a://bucket/quarantine \
-        --checkpoint s3a://bucket/checkpoints/ingest
+        --sink s3a://bucket/trips --checkpoint s3a://bucket/checkpoints/ingest
+
+    python -m farelane load-database --files 's3a://bucket/raw/yellow_tripdata_2019-*.csv.gz' \
+        --url jdbc:postgresql://host/trips --driver org.postgresql.Driver \
+        --user loader --password-variable TRIPS_PASSWORD \
+        --table yellow_trips --quarantine s3a://bucket/quarantine
 """
 
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
-from farelane.pipelines import lake, warehouse
+from farelane.pipelines import database_appends, lake, warehouse
 from farelane.plans import combined, fhv, green, yellow
+from farelane.sources.jdbc import jdbc_properties
 from farelane.sources.monthly_files import list_files
 from farelane.streaming import ingest
 
@@ -77,10 +83,19 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--tables", required=True, help="folder holding {table}.parquet")
     query.add_argument("--out", required=True, help="new Parquet folder for the result")
 
+    to_db = sub.add_parser("load-database", help="append monthly files to a database table, each once")
+    to_db.add_argument("--files", nargs="+", required=True, help="files or glob patterns")
+    to_db.add_argument("--url", required=True, help="JDBC address of the database")
+    to_db.add_argument("--table", required=True)
+    to_db.add_argument("--quarantine", required=True)
+    to_db.add_argument("--color", default="yellow")
+    to_db.add_argument("--driver", help="class of the JDBC driver")
+    to_db.add_argument("--user")
+    to_db.add_argument("--password-variable", help="environment variable that holds the password")
+
     stream = sub.add_parser("ingest", help="append newly arrived monthly files")
     stream.add_argument("--watch", required=True)
     stream.add_argument("--sink", required=True)
-    stream.add_argument("--quarantine", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--color", default="yellow")
     stream.add_argument("--files-per-batch", type=int, default=ingest.DEFAULT_FILES_PER_TRIGGER)
@@ -102,9 +117,18 @@ def main(argv: list[str] | None = None) -> int:
         print(f"missing before {audit.missing_before}, after {audit.missing_after}, rows {audit.rows_written}")
     elif args.command == "query":
         TABLE_QUERIES[args.name](spark, args.tables).write.parquet(args.out)
+    elif args.command == "load-database":
+        files = [f for pattern in args.files for f in list_files(spark, pattern)]
+        login = {"user": args.user} if args.user else {}
+        if args.password_variable:
+            login["password"] = os.environ[args.password_variable]
+        added = database_appends.append_files_once(
+            spark, files, args.url, args.table, args.quarantine, jdbc_properties(args.driver, **login), args.color
+        )
+        print(f"appended {added}")
     elif args.command == "ingest":
         ingest.incremental_ingest(
-            spark, args.watch, args.sink, args.quarantine, args.checkpoint, args.color,
+            spark, args.watch, args.sink, args.checkpoint, args.color,
             max_files_per_trigger=args.files_per_batch,
         )
     return 0

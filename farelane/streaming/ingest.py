@@ -11,15 +11,21 @@ files arrive.
 Sinks are either Structured Streaming's Parquet file sink, whose commit log
 makes appends exactly-once and hides files of unfinished batches from
 readers, or ``foreachBatch`` writers that replace only the batch's own
-output, so a replayed batch cannot duplicate rows.
+output, so a replayed batch cannot duplicate rows. Where rows part ways, as with
+quarantined or late ones, both kinds go to one such sink in folders of their own:
+each file is read once, and both kinds of a batch appear together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farelane.functions.keys import file_month, file_year
 from farelane.functions.timestamps import parse_time_text
@@ -62,9 +68,8 @@ def sink_schema(color: str) -> T.StructType:
     return T.StructType(parsed_schema(color).fields + [T.StructField("source_file", T.StringType(), True)])
 
 
-def late_schema(color: str) -> T.StructType:
-    """Rows of the late and main sinks of :func:`late_row_split`."""
-    return T.StructType([T.StructField("source_file", T.StringType(), True)] + parsed_schema(color).fields)
+# Raw time text of quarantined rows, beside their parsed columns.
+TIME_TEXTS = [T.StructField("pickup_text", T.StringType(), True), T.StructField("dropoff_text", T.StringType(), True)]
 
 
 DAILY_SCHEMA = T.StructType(
@@ -100,72 +105,82 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def append_parquet(df: DataFrame, sink_dir: str, checkpoint_dir: str, name: str | None = None) -> StreamingQuery:
+def append_parquet(df: DataFrame, sink_dir: str, checkpoint_dir: str, *partitions: str) -> StreamingQuery:
     """Append a stream to a Parquet folder, exactly once, until the input is drained."""
-    writer = (
+    return (
         df.writeStream.format("parquet")
+        .partitionBy(*partitions)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
+        .start(sink_dir)
     )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start(sink_dir)
+
+
+def _read_part(spark: SparkSession, sink_dir: str, schema: T.StructType, flag: str, value: bool) -> DataFrame:
+    """The rows of a sink whose partition column ``flag`` has the value; only these are read."""
+    with_flag = T.StructType(schema.fields + [T.StructField(flag, T.BooleanType(), True)])
+    return read_output(spark, sink_dir, with_flag).filter(F.col(flag) == value).drop(flag)
 
 
 def incremental_ingest(
     spark: SparkSession,
     watch_dir: str,
     sink_dir: str,
-    quarantine_dir: str,
     checkpoint_dir: str,
     color: str = "yellow",
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
     wait: bool = True,
-) -> list[StreamingQuery]:
-    """Parse and append newly arrived files; rows with invalid time text go
-    to the quarantine sink instead.
+) -> StreamingQuery:
+    """Parse and append newly arrived files, each read once.
 
-    Two queries share the folder, each with its own checkpoint under
-    ``checkpoint_dir``: the main sink and the quarantine.
+    Rows with invalid time text are quarantined. They go to the same sink in a folder of
+    their own. Read the sink with :func:`read_ingested` and :func:`read_quarantined`.
     """
     raw = file_stream(spark, watch_dir, color, max_files_per_trigger)
-    cols = [f.name for f in parsed_schema(color).fields]
-    good = parse_times(raw.filter(~has_invalid_time(color)), color).select(*cols, "source_file")
-    bad = raw.filter(has_invalid_time(color))
-    queries = [
-        append_parquet(good, sink_dir, f"{checkpoint_dir}/main"),
-        append_parquet(bad, quarantine_dir, f"{checkpoint_dir}/quarantine"),
-    ]
-    if wait:
-        for q in queries:
-            _run(q)
-    return queries
+    bad = has_invalid_time(color)
+    texts = {field.name: F.when(bad, F.col(column)) for field, column in zip(TIME_TEXTS, time_columns(color))}
+    rows = parse_times(raw.withColumns({**texts, "quarantined": bad}), color)
+    columns = [*sink_schema(color).fieldNames(), *texts, "quarantined"]
+    query = append_parquet(rows.select(*columns), sink_dir, checkpoint_dir, "quarantined")
+    return _run(query) if wait else query
+
+
+def read_ingested(spark: SparkSession, sink_dir: str, color: str = "yellow") -> DataFrame:
+    """Rows that :func:`incremental_ingest` appended, without quarantined ones."""
+    return _read_part(spark, sink_dir, sink_schema(color), "quarantined", False)
+
+
+def read_quarantined(spark: SparkSession, sink_dir: str, color: str = "yellow") -> DataFrame:
+    """Rows with invalid time text, with both texts as they were in ``pickup_text`` and ``dropoff_text``."""
+    return _read_part(spark, sink_dir, T.StructType(sink_schema(color).fields + TIME_TEXTS), "quarantined", True)
 
 
 def late_row_split(
     spark: SparkSession,
     watch_dir: str,
-    main_dir: str,
-    late_dir: str,
+    sink_dir: str,
     checkpoint_dir: str,
     color: str = "yellow",
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
-    """Divert rows whose valid pickup lies outside their file's month into
-    ``late_dir``; every other row goes to ``main_dir``."""
+    """Keep rows whose valid pickup lies outside their file's month apart from all others.
+
+    Both kinds go to one sink; read them with :func:`read_late_split`.
+    """
     raw = file_stream(spark, watch_dir, color, max_files_per_trigger)
     pickup, _ = time_columns(color)
-    cols = [f.name for f in parsed_schema(color).fields]
-    parsed = parse_times(raw, color).select("source_file", *cols)
+    parsed = parse_times(raw, color).select(*sink_schema(color).fieldNames())
     outside = parsed[pickup].isNotNull() & ~(
         (F.year(pickup) == file_year("source_file")) & (F.month(pickup) == file_month("source_file"))
     )
-    late = F.coalesce(outside, F.lit(False))
-    for q in (
-        append_parquet(parsed.filter(late), late_dir, f"{checkpoint_dir}/late"),
-        append_parquet(parsed.filter(~late), main_dir, f"{checkpoint_dir}/main"),
-    ):
-        _run(q)
+    late = parsed.withColumn("late", F.coalesce(outside, F.lit(False)))
+    _run(append_parquet(late, sink_dir, checkpoint_dir, "late"))
+
+
+def read_late_split(spark: SparkSession, sink_dir: str, late: bool, color: str = "yellow") -> DataFrame:
+    """The late rows of :func:`late_row_split`, or all others."""
+    columns = parsed_schema(color).fieldNames()
+    return _read_part(spark, sink_dir, sink_schema(color), "late", late).select("source_file", *columns)
 
 
 def daily_trip_counts(
@@ -266,6 +281,30 @@ def read_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_output(spark, out_dir, AUDIT_SCHEMA).drop("batch_id")
 
 
+# Stands for a missing pickup while times are compared as text.
+_NO_TIME = "9999-12-31 23:59:59"
+_FIRST_TEXT = "affiliated_base_number string, first_file string, first_pickup string"
+
+
+def _earliest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per base and task, so that a busy base reaches its state as a few rows."""
+    known = None
+    for frame in frames:
+        known = pd.concat([known, frame]).groupby("affiliated_base_number", as_index=False).min()
+    if known is not None:
+        yield known
+
+
+def _changed(key: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The base's first file and pickup if they are new or earlier than before, else nothing."""
+    before = state.get if state.exists else None
+    found = [(frame["first_file"].min(), frame["first_pickup"].min()) for frame in frames]
+    first = tuple(min(values) for values in zip(*found, *([before] if before else [])))
+    if first != before:
+        state.update(first)
+        yield pd.DataFrame([(*key, *first)], columns=["affiliated_base_number", "first_file", "first_pickup"])
+
+
 def first_seen_bases(
     spark: SparkSession,
     watch_dir: str,
@@ -273,27 +312,31 @@ def first_seen_bases(
     checkpoint_dir: str,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
 ) -> None:
-    """For each non-NULL affiliated base: the smallest file name holding it
-    and its earliest pickup, kept as state and republished per batch
-    (read it with :func:`read_latest`)."""
+    """For each non-NULL affiliated base: the smallest file name holding it and its earliest pickup.
+
+    Both are kept as state for each base. A batch appends only the bases for which one of
+    them changed, so a batch without news writes no rows. :func:`read_first_seen` gives the
+    present values.
+    """
     stream = file_stream(spark, watch_dir, "fhv", max_files_per_trigger)
-    firsts = (
-        stream.filter(F.col("affiliated_base_number").isNotNull())
-        .select(
-            "affiliated_base_number",
-            "source_file",
-            parse_time_text("pickup_datetime").alias("pickup"),
-        )
+    pickup = F.date_format(parse_time_text("pickup_datetime"), "yyyy-MM-dd HH:mm:ss")
+    seen = stream.filter(F.col("affiliated_base_number").isNotNull()).select(
+        "affiliated_base_number", F.col("source_file").alias("first_file"), F.coalesce(pickup, F.lit(_NO_TIME)).alias("first_pickup")
+    )
+    changes = (
+        seen.mapInPandas(_earliest, _FIRST_TEXT)
         .groupBy("affiliated_base_number")
-        .agg(F.min("source_file").alias("first_file"), F.min("pickup").alias("first_pickup"))
+        .applyInPandasWithState(_changed, _FIRST_TEXT, "first_file string, first_pickup string", "append", GroupStateTimeout.NoTimeout)
     )
+    time = F.nullif("first_pickup", F.lit(_NO_TIME)).cast("timestamp_ntz")
+    _run(append_parquet(changes.withColumn("first_pickup", time), out_dir, checkpoint_dir))
 
-    _run(
-        firsts.writeStream.outputMode("complete")
-        .foreachBatch(_publish_complete(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+
+def read_first_seen(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per base with its first file and earliest pickup, from all changes so far."""
+    changes = read_output(spark, out_dir, FIRST_SEEN_SCHEMA)
+    return changes.groupBy("affiliated_base_number").agg(
+        F.min("first_file").alias("first_file"), F.min("first_pickup").alias("first_pickup")
     )
 
 

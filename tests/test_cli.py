@@ -7,6 +7,8 @@ import uuid
 
 from farelane.__main__ import main
 from farelane.plans import fhv
+from farelane.sources.jdbc import jdbc_properties, read_table
+from tests.trip_files import write_month, yellow
 
 
 def test_query_command_writes_the_result(spark, scratch, sf001):
@@ -69,3 +71,14 @@ def test_lake_to_warehouse_command_appends_a_month(spark, scratch):
     ]) == 0
     rows = spark.table(f"{db}.trips").collect()
     assert sorted(r["passenger_count"] for r in rows) == [0.0, 1.0, 2.0]
+
+
+def test_load_database_command_appends_each_file_once(spark, scratch):
+    folder = os.path.join(scratch, f"cli-db-{uuid.uuid4().hex[:8]}")
+    for month in (1, 2):
+        write_month(folder, month, [yellow("2019-01-01 00:00:00")] * month)
+    url, driver = f"jdbc:derby:memory:cli-{uuid.uuid4().hex[:8]};create=true", "org.apache.derby.jdbc.EmbeddedDriver"
+    for _ in range(2):
+        arguments = ["--files", f"{folder}/*.csv.gz", "--url", url, "--table", "trips", "--quarantine", f"{folder}/q", "--driver", driver]
+        assert main(["load-database", *arguments]) == 0
+    assert read_table(spark, url, "trips", jdbc_properties(driver)).count() == 3

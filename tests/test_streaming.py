@@ -56,17 +56,20 @@ def _arrive(staged, watch, months):
 
 def test_incremental_ingest_each_file_once(spark, dirs):
     base, staged = dirs
-    watch, sink, quarantine, ck = (os.path.join(base, p) for p in ("watch", "sink", "q", "ck"))
+    watch, sink, ck = (os.path.join(base, p) for p in ("watch", "sink", "ck"))
     _arrive(staged, watch, [1, 2])
-    ingest.incremental_ingest(spark, watch, sink, quarantine, ck, max_files_per_trigger=1)
-    assert ingest.read_output(spark, sink, ingest.sink_schema("yellow")).count() == 5
-    ingest.incremental_ingest(spark, watch, sink, quarantine, ck)
-    assert ingest.read_output(spark, sink, ingest.sink_schema("yellow")).count() == 5
+    query = ingest.incremental_ingest(spark, watch, sink, ck, max_files_per_trigger=1)
+    assert sum(p.numInputRows for p in query.recentProgress) == 6  # every line is read once
+    assert ingest.read_ingested(spark, sink).count() == 5
+    ingest.incremental_ingest(spark, watch, sink, ck)
+    assert ingest.read_ingested(spark, sink).count() == 5
     _arrive(staged, watch, [3])
-    ingest.incremental_ingest(spark, watch, sink, quarantine, ck)
-    rows = ingest.read_output(spark, sink, ingest.sink_schema("yellow")).collect()
+    ingest.incremental_ingest(spark, watch, sink, ck)
+    rows = ingest.read_ingested(spark, sink).collect()
     assert len(rows) == 7
     assert {r["source_file"] for r in rows} == {f"yellow_tripdata_2019-0{m}.csv.gz" for m in (1, 2, 3)}
+    quarantined = ingest.read_quarantined(spark, sink).collect()
+    assert [(r["source_file"][-9:-7], r["pickup_text"], r["dropoff_text"], r["VendorID"]) for r in quarantined] == [("02", "bad time", "bad time", 2)]
 
 
 def test_running_daily_counts_and_audit(spark, dirs):
@@ -83,27 +86,36 @@ def test_running_daily_counts_and_audit(spark, dirs):
     assert got == {"2019-01": (3, 1, 1), "2019-02": (3, 0, 0), "2019-03": (2, 0, 0)}
 
 
-def test_late_rows_go_to_their_own_sink(spark, dirs):
+def test_late_rows_are_kept_apart(spark, dirs):
     base, staged = dirs
-    watch, main, late = (os.path.join(base, p) for p in ("watch", "main", "late"))
+    watch, sink = os.path.join(base, "watch"), os.path.join(base, "sink")
     _arrive(staged, watch, [1, 2, 3])
-    ingest.late_row_split(spark, watch, main, late, os.path.join(base, "ck"))
-    late_rows = ingest.read_output(spark, late, ingest.late_schema("yellow")).collect()
+    ingest.late_row_split(spark, watch, sink, os.path.join(base, "ck"))
+    late_rows = ingest.read_late_split(spark, sink, late=True).collect()
     assert sorted(str(r["tpep_pickup_datetime"]) for r in late_rows) == ["2018-12-31 23:00:00", "2019-01-31 23:59:59"]
-    assert ingest.read_output(spark, main, ingest.late_schema("yellow")).count() == 6
+    assert ingest.read_late_split(spark, sink, late=False).count() == 6
 
 
 def test_first_seen_bases(spark, scratch):
     base = os.path.join(scratch, f"fhv-{uuid.uuid4().hex[:8]}")
-    watch = os.path.join(base, "watch")
-    _file(watch, "fhv_tripdata_2019-01.csv.gz", FHV_HEADER, ["B1,2019-01-05 10:00:00,,,,,B9", "B1,2019-01-06 10:00:00,,,,,"])
-    _file(watch, "fhv_tripdata_2019-02.csv.gz", FHV_HEADER, ["B1,2019-01-01 09:00:00,,,,,B9", "B2,2019-02-06 10:00:00,,,,,b9 "])
-    ingest.first_seen_bases(spark, watch, os.path.join(base, "out"), os.path.join(base, "ck"), max_files_per_trigger=1)
-    got = {r["affiliated_base_number"]: (r["first_file"], str(r["first_pickup"])) for r in ingest.read_latest(spark, os.path.join(base, "out"), ingest.FIRST_SEEN_SCHEMA).collect()}
-    assert got == {
-        "B9": ("fhv_tripdata_2019-01.csv.gz", "2019-01-01 09:00:00"),
-        "b9 ": ("fhv_tripdata_2019-02.csv.gz", "2019-02-06 10:00:00"),
-    }
+    watch, out, ck = (os.path.join(base, p) for p in ("watch", "out", "ck"))
+
+    def run():
+        ingest.first_seen_bases(spark, watch, out, ck, max_files_per_trigger=1)
+        changes = ingest.read_output(spark, out, ingest.FIRST_SEEN_SCHEMA).count()
+        return changes, {r[0]: (r[1][13:20], str(r[2])) for r in ingest.read_first_seen(spark, out).collect()}
+
+    _file(watch, "fhv_tripdata_2019-02.csv.gz", FHV_HEADER, ["B1,2019-02-05 10:00:00,,,,,B9"] * 3 + ["B1,2019-02-01 10:00:00,,,,,", "B1,,,,,,B8"])
+    assert run() == (2, {"B9": ("2019-02", "2019-02-05 10:00:00"), "B8": ("2019-02", "None")})
+    # Known bases, later pickups: nothing is written.
+    _file(watch, "fhv_tripdata_2019-03.csv.gz", FHV_HEADER, ["B1,2019-03-01 09:00:00,,,,,B9"])
+    assert run()[0] == 2
+    # An earlier pickup in a later file, and a file that comes late.
+    _file(watch, "fhv_tripdata_2019-04.csv.gz", FHV_HEADER, ["B1,2019-01-01 09:00:00,,,,,B9", "B2,2019-04-06 10:00:00,,,,,b9 "])
+    _file(watch, "fhv_tripdata_2019-01.csv.gz", FHV_HEADER, ["B1,2019-01-20 09:00:00,,,,,B8"])
+    changes, found = run()
+    assert changes == 5
+    assert found == {"B9": ("2019-02", "2019-01-01 09:00:00"), "b9 ": ("2019-04", "2019-04-06 10:00:00"), "B8": ("2019-01", "2019-01-20 09:00:00")}
 
 
 def test_lake_months_stream_into_warehouse_once(spark, dirs):
@@ -125,16 +137,15 @@ def test_lake_months_stream_into_warehouse_once(spark, dirs):
 
 def test_stopped_ingest_resumes_without_loss_or_repeats(spark, dirs):
     base, staged = dirs
-    watch, sink, quarantine, ck = (os.path.join(base, p) for p in ("watch", "sink", "q", "ck"))
+    watch, sink, ck = (os.path.join(base, p) for p in ("watch", "sink", "ck"))
     _arrive(staged, watch, [1, 2])
-    queries = ingest.incremental_ingest(spark, watch, sink, quarantine, ck, max_files_per_trigger=1, wait=False)
-    for q in queries:
-        while q.isActive and q.lastProgress is None:
-            q.awaitTermination(0.05)
-        q.stop()
+    query = ingest.incremental_ingest(spark, watch, sink, ck, max_files_per_trigger=1, wait=False)
+    while query.isActive and query.lastProgress is None:
+        query.awaitTermination(0.05)
+    query.stop()
     _arrive(staged, watch, [3])
-    ingest.incremental_ingest(spark, watch, sink, quarantine, ck)
-    rows = ingest.read_output(spark, sink, ingest.sink_schema("yellow")).collect()
+    ingest.incremental_ingest(spark, watch, sink, ck)
+    rows = ingest.read_ingested(spark, sink).collect()
     per_file = {}
     for r in rows:
         per_file[r["source_file"]] = per_file.get(r["source_file"], 0) + 1
