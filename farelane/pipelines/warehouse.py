@@ -169,7 +169,10 @@ def partition_by_day_clustered(
     Rows are range-partitioned on (day, cluster key, time), so a busy day or
     a dominant key is split over several tasks instead of one, and each
     task's files are sorted by key: rows of a key sit together, in key order,
-    and Parquet min/max statistics skip files of other keys.
+    and Parquet min/max statistics skip files of other keys. Each row group also
+    has a Bloom filter of its keys, so that a search for one key skips row groups
+    that lie around it without having it. Spark asks the filters for text keys in
+    ``=`` and ``IN`` conditions.
     """
     with_day = trips.withColumn("pickup_date", calendar_date(ts))
     keys = ("pickup_date", cluster, ts)
@@ -178,7 +181,8 @@ def partition_by_day_clustered(
         with_day.repartitionByRange(num_ranges, *keys) if num_ranges else with_day.repartitionByRange(*keys)
     )
     laid_out = ranged.sortWithinPartitions(*keys)
-    laid_out.write.mode("overwrite").format("parquet").partitionBy("pickup_date").saveAsTable(table)
+    writer = laid_out.write.mode("overwrite").format("parquet").option(f"parquet.bloom.filter.enabled#{cluster}", "true")
+    writer.partitionBy("pickup_date").saveAsTable(table)
     return spark.table(table)
 
 

@@ -219,6 +219,26 @@ def test_day_partitions_are_clustered_and_pruned(spark, work):
     assert read and all("pickup_date=2019-03-02" in f for f in read)
 
 
+def test_a_search_for_one_base_skips_row_groups_without_it(spark, work):
+    # Every second of these invented numbers is missing, so min/max statistics can't tell, and
+    # the column has too many values for a dictionary.
+    trips = spark.range(0, 400_000, 2).select(
+        F.format_string("B%07d", "id").alias("affiliated_base_number"), F.lit("2019-03-01 10:00:00").cast("timestamp_ntz").alias("pickup_datetime")
+    )
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{os.path.join(work, 'wh')}'")
+    stored = warehouse.partition_by_day_clustered(spark, trips, f"{db}.by_day", num_ranges=2)
+
+    def rows_read(base):
+        found = stored.filter(F.col("affiliated_base_number") == base)
+        count = len(found.collect())
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        return count, scan.metrics().apply("numOutputRows").value()
+
+    assert rows_read("B0100000")[0] == 1 and rows_read("B0100000")[1] > 0
+    assert rows_read("B0100001") == (0, 0)
+
+
 def test_lake_month_profile_counts_missing_values(spark, work):
     files, lake_root, quarantine = (os.path.join(work, p) for p in ("files", "lake", "quarantine"))
     jan = _file(files, 1, JANUARY)
