@@ -135,3 +135,12 @@ def test_repeated_strings_match_brute_force(spark, documents, prose):
         expected.add((number, len(x), int(removed.sum()), spans, hashlib.sha256(rest).hexdigest()))
     assert {tuple(row) for row in without_repeated_strings(documents(texts)).collect()} == expected
     assert without_repeated_strings(documents([])).count() == 0
+
+
+def test_documents_keep_columns_of_any_name(spark, prose):
+    passage = prose(70, 80)
+    rows = [(1, passage, "a", 5), (2, f"{passage} and more", "b", 6), (3, "short", "c", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, ranges string, found_id int")
+    kept = drop_repeated_passages(docs)
+    assert kept.columns == docs.columns
+    assert sorted(tuple(row) for row in kept.collect()) == [rows[0], (2, "and more", "b", 6), rows[2]]
