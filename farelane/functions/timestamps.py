@@ -51,3 +51,10 @@ def is_invalid_time_text(c: str | Column) -> Column:
 def calendar_date(c: str | Column) -> Column:
     """Calendar day of a zone-less timestamp."""
     return F.to_date(_col(c))
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Seconds from one zone-less timestamp to another, fractions included, as an exact decimal."""
+    span = _col(end) - _col(start)
+    days, hours, minutes = (F.extract(F.lit(part), span) for part in ("DAY", "HOUR", "MINUTE"))
+    return days * 86_400 + hours * 3600 + minutes * 60 + F.extract(F.lit("SECOND"), span)

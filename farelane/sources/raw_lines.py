@@ -22,8 +22,8 @@ TRIP_LINES = "trip_lines"
 
 # Takes the place of commas within quotes while a line is split. No valid text contains it.
 _INNER_COMMA = "￿"
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-_WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?$"
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+_WHOLE_NUMBER = r"^-?[0-9]+(\.0+)?\z"
 
 
 def read_raw_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

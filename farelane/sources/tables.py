@@ -15,6 +15,7 @@ FHV_TRIPS = "fhv_trips"
 TAXI_ZONES = "taxi_zones"
 TRIP_FILES = "trip_files"
 LOAD_REQUESTS = "load_requests"
+LOAD_RUNS = "load_runs"
 
 # Time columns of each colour.
 PICKUP_COLUMN = {

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "trip_files", "load_requests")
+TABLES = ("yellow_trips", "green_trips", "fhv_trips", "taxi_zones", "trip_files", "load_requests", "load_runs")
 
 
 def _norm(v):

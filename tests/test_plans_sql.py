@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farelane.plans import combined, fhv, green, requests, yellow
+from farelane.plans import combined, fhv, green, requests, travel_times, yellow
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
@@ -42,6 +42,8 @@ CASES = [
     (combined.trip_file_coverage_job, combined.TRIP_FILE_COVERAGE_SQL),
     (combined.monthly_zone_revenue_job, combined.MONTHLY_ZONE_REVENUE_SQL),
     (requests.load_request_expansion_job, requests.LOAD_REQUEST_EXPANSION_SQL),
+    (requests.request_turnaround_job, requests.REQUEST_TURNAROUND_SQL),
+    (travel_times.zone_travel_times_job, travel_times.ZONE_TRAVEL_TIMES_SQL),
 ]
 
 
