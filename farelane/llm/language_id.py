@@ -1,6 +1,6 @@
 """Language of texts by one bit-sliced Bloom filter of the n-grams of all languages.
 
-Each slot of the filter holds a bit mask with one bit per language. The masks behind
+Each slot of the filter holds a bit mask with one bit per language, in words of 64. The masks behind
 the hashes of an n-gram, combined by AND, give at once every language that has it.
 A text belongs to the language with the most of its n-grams, after taking off those
 that the filter reports by chance.
@@ -34,7 +34,7 @@ _LETTER = np.array([chr(x).isalpha() or x >= 128 for x in range(256)])
 
 
 class LanguageFilter(NamedTuple):
-    """``languages`` by bit number, the ``masks`` of the slots and each language's rate of chance hits."""
+    """``languages`` by bit number, the slots' ``masks`` (a row for every 64 languages) and each language's rate of chance hits."""
 
     languages: list[str]
     masks: np.ndarray
@@ -81,7 +81,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def learn_languages(docs: DataFrame) -> LanguageFilter:
-    """The filter for the languages (64 at most) of ``docs`` (text, lang), from a bounded sample."""
+    """The filter for the languages of ``docs`` (text, lang), from a bounded sample."""
     counts = docs.select("text", "lang").mapInArrow(_count_ngrams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
     highest = F.max("share").over(Window.partitionBy("gram"))
@@ -89,14 +89,12 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
     typical = counts.withColumn("share", share).withColumn("highest", highest).filter(F.col("share") >= TYPICAL_SHARE * F.col("highest"))
     rows = typical.withColumn("place", order).filter(F.col("place") <= LANGUAGE_NGRAMS).select("lang", "gram").collect()
     languages = sorted({row["lang"] for row in rows})
-    if len(languages) > 64:
-        raise ValueError(f"{len(languages)} languages; a mask has room for 64")
-    masks, filled = np.zeros(1 << SLOT_BITS, dtype=np.uint64), []
+    masks, filled = np.zeros((-(-len(languages) // 64), 1 << SLOT_BITS), dtype=np.uint64), []
     for bit, language in enumerate(languages):
         own = np.zeros(1 << SLOT_BITS, dtype=bool)
         for slots in _slots(np.array([row["gram"] for row in rows if row["lang"] == language])):
             own[slots] = True
-        masks |= own.astype(np.uint64) << np.uint64(bit)
+        masks[bit // 64] |= own.astype(np.uint64) << np.uint64(bit % 64)
         filled.append(own.mean())
     return LanguageFilter(languages, masks, np.array(filled) ** HASHES)
 
@@ -108,13 +106,13 @@ def _predict(known: LanguageFilter):
             spelled = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
             hits, total = np.zeros((batch.num_rows, len(known.languages))), np.zeros(batch.num_rows)
             for first, grams, text in _ngrams(batch["text"]):
-                found = np.full(len(grams), ~np.uint64(0))
+                found = np.full((len(known.masks), len(grams)), ~np.uint64(0))
                 for slots in _slots(grams):
-                    found &= known.masks[slots]
+                    found &= known.masks[:, slots]
                 count = int(text[-1]) + 1 if len(text) else 0
                 total[first : first + count] = np.bincount(text, minlength=count)
                 for bit in range(len(known.languages)):
-                    own = (found >> np.uint64(bit)) & np.uint64(1)
+                    own = (found[bit // 64] >> np.uint64(bit % 64)) & np.uint64(1)
                     hits[first : first + count, bit] = np.bincount(text, weights=own, minlength=count)
             if known.languages:
                 hits = np.clip((hits - known.chance * total[:, None]) / (1 - known.chance), 0, None)

@@ -124,3 +124,15 @@ def test_nearest_matches_brute_force(spark):
         best = [n for n in np.lexsort((np.arange(300), -scores)) if n != query][:10]
         expected |= {(query, rank, int(n), int(scores[n])) for rank, n in enumerate(best, 1)}
     assert {tuple(row) for row in nearest(table, table.filter("vec_id % 20 = 0")).collect()} == expected
+
+
+def test_many_languages_are_told_apart(spark):
+    # Seventy made-up languages, each with three letters of its own.
+    def text(language, number):
+        draw = random.Random(f"{language} {number}")
+        letters = [chr(0x4E00 + 3 * language + k) for k in range(3)]
+        return " ".join("".join(draw.choices(letters, k=4)) for _ in range(30))
+
+    rows = [(70 * number + language, text(language, number), f"l{language:02d}") for number in range(12) for language in range(70)]
+    found = languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {row["doc_id"]: row["lang_pred"] for row in found} == {doc_id: lang for doc_id, _, lang in rows}
