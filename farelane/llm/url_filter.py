@@ -19,8 +19,6 @@ from farelane.llm.storage import stored
 
 #: Verdict and prefix (host, then path) of each listed rule.
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
-#: Levels of a path that a template tells apart; all below are one wildcard.
-LEVELS = 3
 #: Segments that a smaller share of the other URLs of their branch has become a wildcard.
 SEGMENT_SHARE = 0.01
 #: Examples that the wider estimate counts for.
@@ -69,14 +67,16 @@ def _named_segments(tree: DataFrame) -> DataFrame:
 
 def path_templates(urls: DataFrame) -> DataFrame:
     """``urls`` (host, path, ...; each once) with the ``template`` of each path in the tree of its host."""
-    segment = F.split("path", "/")
+    segments, level = F.split("path", "/"), 1
     tree = urls.withColumn("template", F.lit(""))
-    for level in range(1, LEVELS + 1):
-        tree = tree.withColumn("segment", F.try_element_at(segment, F.lit(level + 1)))
+    # A segment that only one URL reaches is a wildcard, and so is all below it.
+    while tree.filter(F.size(segments) > level).limit(2).count() > 1:
+        tree = tree.withColumn("segment", F.try_element_at(segments, F.lit(level + 1)))
         named = F.when(F.col("named"), F.col("segment")).otherwise("*")
         longer = F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), named))
-        tree = tree.join(_named_segments(tree), ["template", "segment"], "left").withColumn("template", longer).drop("named", "segment")
-    return tree.withColumn("template", F.when(F.size(segment) > LEVELS + 1, F.concat("template", F.lit("/*"))).otherwise(F.col("template")))
+        tree = tree.join(_named_segments(tree), ["template", "segment"], "left").withColumn("template", longer)
+        tree, level = stored(tree.drop("named", "segment"), "templates"), level + 1
+    return tree.withColumn("template", F.when(F.size(segments) > level, F.concat("template", F.lit("/*"))).otherwise(F.col("template")))
 
 
 def judged_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:

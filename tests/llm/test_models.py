@@ -110,6 +110,17 @@ def test_url_verdicts_do_not_depend_on_the_size_of_a_host(spark):
         assert len(rows) == len(pages) and all(row["verdict"] == ("block" if row["path"].startswith("/de/") else "allow") for row in rows)
 
 
+def test_url_templates_reach_as_deep_as_paths(spark):
+    # Made-up URLs whose kind shows only at the sixth level, below changing ones.
+    urls = [f"https://site{n % 2}.{zone}/a/b/{n}/{n + 1}/c/{kind}/{n}" for n in range(300) for zone, kind in (("com", "x"), ("com", "y"), ("net", "x"), ("net", "y"))]
+    deepest = "https://one.net/" + "/".join("z" * 300)
+    rules = tuple((verdict, f"site{n}.com/a/b/{k}/{k + 1}/c/{kind}") for n in range(2) for k in range(n, 90, 2) for verdict, kind in (("block", "x"), ("allow", "y")))
+    rows = judged_urls(spark.createDataFrame(list(enumerate([*urls, deepest])), "page_id long, url string"), rules).collect()
+    undecided = [row for row in rows if row["rule"] is None and "/c/" in row["path"]]
+    assert len(undecided) >= 600 and all((row["verdict"] == "block") == ("/c/x/" in row["path"]) for row in undecided)
+    assert judged_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
 def test_nearest_matches_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(300, 8)).round(2)
