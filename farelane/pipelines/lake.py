@@ -315,14 +315,15 @@ def backfill_months(
     else:
         raw = spark.sql("SELECT /*+ REBALANCE(source_file) */ * FROM {raw}", raw=raw)
     # The lake write also counts, per file, the rows with bad time text; only
-    # files that have some are read again to number and quarantine them.
+    # files that have some are read again to number and quarantine them. Names are
+    # compared first, so that a row's times are tested for its own file only.
     bad_rows = Observation("bad_time_rows")
     names = [p.rstrip("/").rsplit("/", 1)[-1] for p in csv_paths]
     if names:
         raw = raw.observe(
             bad_rows,
             *[
-                F.count_if(has_invalid_time(color) & (F.col("source_file") == name)).alias(f"file_{i}")
+                F.count_if((F.col("source_file") == name) & has_invalid_time(color)).alias(f"file_{i}")
                 for i, name in enumerate(names)
             ],
         )

@@ -189,7 +189,7 @@ def monthly_zone_revenue(yellow: DataFrame, green: DataFrame, zones: DataFrame)
     columns = ["source_file", "PULocationID", *AMOUNTS]
     trips = yellow.filter(~has_invalid_time("yellow")).select(*columns).unionByName(green.select(*columns))
     per_id = trips.groupBy("source_file", "PULocationID").agg(
-        F.count(F.lit(1)).alias("trip_count"), *[F.sum(F.col(c).try_cast("decimal(18,4)")).alias(c) for c in AMOUNTS]
+        F.count(F.lit(1)).alias("trip_count"), *[F.sum(F.col(c).try_cast("decimal(28,4)")).alias(c) for c in AMOUNTS]
     )
     named = attach_zone(per_id, zones, "PULocationID", "pickup", ("Zone",))
     keys = {"color": file_color("source_file"), "year": file_year("source_file"), "month": file_month("source_file")}
@@ -205,7 +205,7 @@ SELECT regexp_extract(source_file, '^([a-z]+)_tripdata_', 1) AS color,
        CAST(regexp_extract(source_file, '_tripdata_([0-9]{{4}})-([0-9]{{2}})', 1) AS INTEGER) AS year,
        CAST(regexp_extract(source_file, '_tripdata_([0-9]{{4}})-([0-9]{{2}})', 2) AS INTEGER) AS month,
        z.Zone AS pickup_zone, CAST(COUNT(*) AS BIGINT) AS trip_count,
-       {", ".join(f"CAST(ROUND(SUM(TRY_CAST({c} AS DECIMAL(18, 4))), 2) AS DOUBLE) AS {c}" for c in AMOUNTS)}
+       {", ".join(f"CAST(ROUND(SUM(TRY_CAST({c} AS DECIMAL(28, 4))), 2) AS DOUBLE) AS {c}" for c in AMOUNTS)}
 FROM (SELECT source_file, PULocationID, {", ".join(AMOUNTS)} FROM yellow_trips WHERE {SQL_TIMES_USABLE}
       UNION ALL SELECT source_file, PULocationID, {", ".join(AMOUNTS)} FROM green_trips) AS t
 LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
