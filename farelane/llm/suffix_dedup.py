@@ -1,11 +1,11 @@
-"""Removal of long byte strings that occur more than once, by a family of suffix arrays.
-
-Of all suffixes only anchors are indexed: in every string of 400 bytes the 24 bytes
-with the least hash mark one, so equal strings have equal anchors. All strings with
-the same anchor form a run, and an index entry holds the anchor and a digest of the
-run. A batch of documents becomes a suffix array, sorted by anchor, and is merged with
-those of earlier batches to find shared anchors; arrays of equal size are then merged
-into one, so that there are only logarithmically many. Runs that occur again as a whole
+"""Removal of long byte strings that occur more than once, by a logarithmic family of indexes.
+
+Suffixes aren't stored. Instead, in every string of 400 bytes the 24 bytes with the
+least hash mark an anchor, so equal strings have equal anchors. All strings with the
+same anchor form a run, and an entry holds the anchor and a digest of the run. A batch
+of documents becomes a sorted level of anchors and is compared with the levels of
+earlier batches to find shared ones; levels of equal size are then merged into one, so
+that there are only logarithmically many. Runs that occur again as a whole
 are settled by their digest. The ends of repeated passages, where only a part of a run
 occurs again, are settled in the same way by blocks of 16 strings, and what is left of
 them string by string.
@@ -97,17 +97,18 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of all texts, each with the ``batch`` of its document."""
     for batch in batches:
         for first, offset, data, bounds in _blocks(batch["text"]):
             anchors, digests, starts, strings = anchored_runs(data, bounds)
             text = np.searchsorted(bounds, starts, side="right") - 1
-            ids = batch["doc_id"].take(pa.array(text + first))
-            columns = [pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64)), ids, pa.array(starts - bounds[text] + offset), pa.array(strings)]
-            yield pa.RecordBatch.from_arrays(columns, _NAMES)
+            ids, numbers = (batch[c].take(pa.array(text + first)) for c in ("doc_id", "batch"))
+            columns = [pa.array(anchors.view(np.int64)), pa.array(digests.view(np.int64)), ids, pa.array(starts - bounds[text] + offset), pa.array(strings), numbers]
+            yield pa.RecordBatch.from_arrays(columns, [*_NAMES, "batch"])
 
 
-class SuffixIndex:
-    """Sorted anchors of the batches so far, in arrays of which each is at least twice as large as the next."""
+class AnchorIndex:
+    """Sorted anchors of the batches so far, in levels of which each is at least twice as large as the next."""
 
     def __init__(self) -> None:
         self.levels: list[tuple[int, DataFrame]] = []
@@ -115,7 +116,7 @@ class SuffixIndex:
     def add(self, entries: DataFrame) -> DataFrame:
         """Index a batch of entries; returns the anchors that it shares with an earlier batch or holds twice."""
         counts = entries.groupBy("anchor").agg((F.count("*") > 1).alias("twice"))
-        array, size = stored(counts.sortWithinPartitions("anchor"), "suffix-array"), 1
+        array, size = stored(counts.sortWithinPartitions("anchor"), "anchor-level"), 1
         shared = array.filter("twice").select("anchor")
         array = array.select("anchor")
         for _, level in self.levels:
@@ -124,7 +125,7 @@ class SuffixIndex:
         while self.levels and self.levels[-1][0] == size:
             array, size = array.union(self.levels.pop()[1]), size * 2
         if size > 1:
-            array = stored(array.distinct().sortWithinPartitions("anchor"), "suffix-array")
+            array = stored(array.distinct().sortWithinPartitions("anchor"), "anchor-level")
         self.levels.append((size, array))
         return shared
 
@@ -133,12 +134,12 @@ def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         texts = [compressor.compress(text.as_buffer() or b"") for text in batch["text"]]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.binary())], ["doc_id", "text"])
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()))
 
 
 def compressed(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with each text as a Zstandard frame, for joins that have to move all texts."""
-    return docs.mapInArrow(_compress, "doc_id long, text binary")
+    """``docs`` (text and others) with each text as a Zstandard frame, for joins that have to move all texts."""
+    return docs.mapInArrow(_compress, docs.withColumn("text", F.lit(b"")).schema)
 
 
 def _opened(texts: pa.Array) -> Iterator[bytes]:
@@ -189,8 +190,8 @@ def _settle(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``strings``: runs of neighbouring starts in ``docs`` (doc_id, text) whose 400 bytes occur again."""
-    dealt = stored(docs.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)).cast("int")).select("doc_id", "text", "batch").mapInArrow(_entries_of_batch, f"{_ENTRY}, batch int"), "anchors")
-    index, shared = SuffixIndex(), None
+    dealt = stored(docs.withColumn("batch", F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES)).cast("int")).select("doc_id", "text", "batch").mapInArrow(_entries, f"{_ENTRY}, batch int"), "anchors")
+    index, shared = AnchorIndex(), None
     for number in range(BATCHES):
         found = index.add(dealt.filter(F.col("batch") == number).drop("batch"))
         shared = found if shared is None else shared.union(found)
@@ -206,14 +207,6 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     return found
 
 
-def _entries_of_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbers = batch["batch"].to_numpy()
-        for number in np.unique(numbers):
-            for entries in _entries(iter([batch.filter(pa.array(numbers == number))])):
-                yield entries.append_column("batch", pa.array(np.full(entries.num_rows, number, dtype=np.int32)))
-
-
 def covered(starts: np.ndarray, strings: np.ndarray) -> np.ndarray:
     """``(start, end)`` of the maximal byte ranges covered by the given runs of strings."""
     order = np.argsort(starts)
@@ -247,14 +240,15 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     Every byte in a string that also starts anywhere else, in the same text or another,
     is removed, the first occurrence too. Returns ``doc_id``, ``n_bytes``, ``n_removed``,
     ``n_spans`` (maximal removed ranges) and ``kept_sha256`` of the other bytes together.
-    NULL counts as empty. Rows that share a doc_id, or have none, are told apart by
-    nothing else, so ids must be unique; rows without an id are left whole. An empty
-    table gives no rows; other columns are ignored.
+    NULL counts as empty. Every row is a document of its own, also if it repeats another's
+    doc_id or has none. An empty table gives no rows; other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = repeated_strings(docs.filter("doc_id IS NOT NULL"))
+    # Rows are known by id and text. Equal rows lose the same bytes.
+    docs = docs.withColumn("row", F.xxhash64("doc_id", "text"))
+    runs = repeated_strings(docs.select(F.col("row").alias("doc_id"), "text"))
     runs = runs.groupBy(F.col("doc_id").alias("run_id")).agg(F.collect_list(F.struct("start", "strings")).alias("runs"))
-    found = compressed(docs).join(runs, F.col("doc_id") == F.col("run_id"), "left").select("doc_id", "text", "runs")
+    found = compressed(docs).join(runs, F.col("row") == F.col("run_id"), "left").select("doc_id", "text", "runs")
     return found.mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

@@ -144,3 +144,11 @@ def test_documents_keep_columns_of_any_name(spark, prose):
     kept = drop_repeated_passages(docs)
     assert kept.columns == docs.columns
     assert sorted(tuple(row) for row in kept.collect()) == [rows[0], (2, "and more", "b", 6), rows[2]]
+
+
+def test_byte_strings_in_rows_that_repeat_an_id(spark, prose):
+    shared, own = prose(80, 150), prose(81, 150)
+    texts = [(1, shared), (1, f"{own} {shared}"), (None, shared), (2, own[:300]), (1, own[:200]), (1, own[:200])]
+    found = without_repeated_strings(spark.createDataFrame(texts, "doc_id long, text string"))
+    expected = [(doc_id, len(text), len(shared) if shared in text else 0) for doc_id, text in texts]
+    assert sorted((tuple(row)[:3] for row in found.collect()), key=str) == sorted(expected, key=str)
