@@ -18,10 +18,11 @@ each file is read once, and both kinds of a batch appear together.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -360,8 +361,10 @@ def lake_to_warehouse_stream(
 
     def replace_months(batch: DataFrame, _: int) -> None:
         session = batch.sparkSession
-        changed = batch.select("year", "month").distinct()
-        rows = read_lake(session, lake_root, color).join(F.broadcast(changed), ["year", "month"], "left_semi")
+        changed = [tuple(row) for row in batch.select("year", "month").distinct().collect()]
+        # Named in the filter, so that the files of other months aren't read.
+        wanted = functools.reduce(Column.__or__, ((F.col("year") == y) & (F.col("month") == m) for y, m in changed), F.lit(False))
+        rows = read_lake(session, lake_root, color).filter(wanted)
         rows = rows.fillna({"passenger_count": 0}).select(*cols, "year", "month")
         if session.catalog.tableExists(table):
             # The stream has a session of its own. Only months that the rows belong to are replaced.

@@ -135,6 +135,22 @@ def test_lake_months_stream_into_warehouse_once(spark, dirs):
     assert table.filter("passenger_count IS NULL").count() == 0
 
 
+def test_a_landed_month_is_loaded_without_reading_the_others(spark, dirs):
+    base, staged = dirs
+    lake_root, q, ck = (os.path.join(base, p) for p in ("lake", "q", "ck"))
+    db = f"wh_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{os.path.join(base, 'wh')}'")
+    for m in (1, 2):
+        lake.csv_to_lake(spark, os.path.join(staged, f"yellow_tripdata_2019-{m:02d}.csv.gz"), lake_root, q, "yellow", 2019, m)
+        ingest.lake_to_warehouse_stream(spark, lake_root, f"{db}.trips", ck)
+        # The month's files are made unreadable for this test, so that reading them again would fail.
+        folder = lake.month_path(lake_root, "yellow", 2019, m)
+        for name in os.listdir(folder):
+            with open(os.path.join(folder, name), "wb") as file:
+                file.write(b"not parquet")
+    assert sorted(row[0] for row in spark.table(f"{db}.trips").select("month").collect()) == [1, 1, 1, 2, 2]
+
+
 def test_stopped_ingest_resumes_without_loss_or_repeats(spark, dirs):
     base, staged = dirs
     watch, sink, ck = (os.path.join(base, p) for p in ("watch", "sink", "ck"))
