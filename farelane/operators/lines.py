@@ -17,6 +17,8 @@ splits is broadcast only when its exact count is small.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,11 @@ MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def with_file_lines(
-    scan: DataFrame, line: str = "line", path: str = "_file_path", keep: Column | None = None
+    scan: DataFrame,
+    line: str = "line",
+    path: str = "_file_path",
+    keep: Column | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add the 0-based data-line position of each row within its file.
 
@@ -36,7 +42,9 @@ def with_file_lines(
     shuffle in between, so rows are still in file order. The file path is
     kept in column ``path``. When only some rows are wanted (say, rows with
     bad values), ``keep`` filters them after they are numbered and before
-    the join, so the join touches only those rows.
+    the join, so the join touches only those rows. ``prepare`` is applied before
+    the rows are stored; it may shuffle them, as they have their ids by then, but
+    must keep every row.
     """
     tagged = scan.select(
         "*",
@@ -45,6 +53,7 @@ def with_file_lines(
         F.monotonically_increasing_id().alias("_row_id"),
     )
     folder = new_work_dir(scan.sparkSession, "numbered-lines")
+    tagged = prepare(tagged) if prepare else tagged
     tagged.write.parquet(folder)
     tagged = scan.sparkSession.read.schema(tagged.schema).parquet(folder)
     splits = tagged.groupBy(path, "_split_start").agg(

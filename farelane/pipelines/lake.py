@@ -309,11 +309,9 @@ def backfill_months(
     # Keys are per file: files of other months are left out by name before
     # anything is read, instead of testing every row.
     csv_paths = [p for p, key in named.items() if key in {(color, int(year), m) for m in months}]
-    raw = read_trip_csv(spark, csv_paths, color)
+    raw = read_trip_csv(spark, csv_paths, color, spread=not spread_partitions)
     if spread_partitions:
         raw = raw.repartition(spread_partitions)
-    else:
-        raw = spark.sql("SELECT /*+ REBALANCE(source_file) */ * FROM {raw}", raw=raw)
     # The lake write also counts, per file, the rows with bad time text; only
     # files that have some are read again to number and quarantine them. Names are
     # compared first, so that a row's times are tested for its own file only.

@@ -33,9 +33,9 @@ def load_month_table(spark: SparkSession, path: str, color: str, table: str, qua
     last, so a file that can't be read to its end leaves it as it was.
     """
     bad = Observation("bad_time_rows")
-    raw = read_trip_csv(spark, [path], color).observe(bad, F.count_if(has_invalid_time(color)).alias("rows"))
+    raw = read_trip_csv(spark, [path], color, spread=True).observe(bad, F.count_if(has_invalid_time(color)).alias("rows"))
     rows = parse_times(raw.filter(~has_invalid_time(color)), color).select(*parsed_schema(color).fieldNames())
-    folder = stage_rows(rows.hint("rebalance"), table)
+    folder = stage_rows(rows, table)
     if bad.get.get("rows"):
         quarantine_times(spark, [path], color, quarantine_dir)
     else:

@@ -27,6 +27,9 @@ from farelane.sources.tables import TEXT_SCHEMAS
 
 # Files asked about at once (header lines, sizes); each request is small.
 HEADER_READ_THREADS = 16
+# Neighbouring rows that stay together when a file's rows are spread, and the shares they are dealt to.
+RUN_ROWS = 10_000
+RUNS_AT_ONCE = 64
 
 
 class UnknownColumnError(ValueError):
@@ -127,25 +130,32 @@ def as_text(schema: T.StructType) -> T.StructType:
 
 
 def _number(name: str, kind: T.DataType) -> Column:
-    text = F.trim(F.col(name))
-    value = text.try_cast(kind)
-    message = F.concat(F.col("_metadata.file_name"), F.lit(f": {name} is not a number: "), F.col(name))
-    return (
-        F.when(text.isNull() | text.isin("", "NA"), F.lit(None))
-        .when(value.isNull(), F.raise_error(message))
-        .otherwise(value)
-    )
+    text = F.col(name)
+    message = F.concat(F.col("source_file"), F.lit(f": {name} is not a number: "), text)
+    # Only text that isn't a number is looked at again.
+    return F.coalesce(text.try_cast(kind), F.when(~F.trim(text).isin("", "NA"), F.raise_error(message)).cast(kind))
+
+
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """Rows of a scan with ``source_file``, dealt out in runs to as many tasks as their size needs.
+
+    One task reads a whole gzip file; what comes after the scan is then shared. Rows of a
+    file stay together as far as its size allows.
+    """
+    run = F.floor(F.monotonically_increasing_id() / RUN_ROWS) % RUNS_AT_ONCE
+    runs = rows.withColumn("_run", run)
+    return rows.sparkSession.sql("SELECT /*+ REBALANCE(source_file, _run) */ * FROM {runs}", runs=runs).drop("_run")
 
 
 def with_numbers(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Text columns, straight from a file reader, as the numbers that ``schema`` asks for."""
+    """Text columns, from a file reader and with ``source_file``, as the numbers that ``schema`` asks for."""
     return rows.withColumns({f.name: _number(f.name, f.dataType) for f in schema.fields if f.dataType != T.StringType()})
 
 
 def _csv_rows(spark: SparkSession, files: list[str], schema: T.StructType, **options) -> DataFrame:
     # Without column pruning, lines of the wrong length are noticed whatever columns are asked for.
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", columnPruning=False, **options)
-    return with_numbers(reader.schema(as_text(schema)).csv(files), schema)
+    return reader.schema(as_text(schema)).csv(files).withColumn("source_file", F.col("_metadata.file_name"))
 
 
 def read_trip_csv(
@@ -155,6 +165,7 @@ def read_trip_csv(
     schema: T.StructType | None = None,
     with_lines: bool = False,
     keep: Column | None = None,
+    spread: bool = False,
 ) -> DataFrame:
     """Read monthly CSV files of one colour.
 
@@ -162,6 +173,8 @@ def read_trip_csv(
     file's name) and, when ``with_lines`` is set, ``line``: the 0-based
     position of the row among its file's data lines. ``keep`` (with
     ``with_lines``) keeps only matching rows, filtered right after numbering.
+    With ``spread``, and always with ``with_lines``, the task that reads a gzip
+    file hands its rows on to others before their numbers are parsed.
     """
     target = schema or TEXT_SCHEMAS[color]
     paths = list(dict.fromkeys(paths))  # a file listed twice is read once
@@ -174,10 +187,12 @@ def read_trip_csv(
         file_schema = _schema_in_order(header, target, files[0])
         df = _csv_rows(spark, files, file_schema)
         if with_lines:
-            df = with_file_lines(df, path="_file_path", keep=keep)
+            df = with_file_lines(
+                df, path="_file_path", keep=keep, prepare=lambda rows, kinds=file_schema: with_numbers(spread_rows(rows), kinds)
+            )
             df = df.withColumn("source_file", base_name("_file_path")).drop("_file_path")
         else:
-            df = df.withColumn("source_file", F.col("_metadata.file_name"))
+            df = with_numbers(spread_rows(df) if spread else df, file_schema)
         parts.append(_conform(df, target))
     if not parts:
         empty_schema = T.StructType(
@@ -202,7 +217,8 @@ def read_trip_csv_prefix(spark: SparkSession, path: str, color: str, n: int) ->
     if not header:
         return read_trip_csv(spark, [path], color, with_lines=True)
     # A file that may hold line breaks within values is never split, so ids count its lines from 0.
-    scan = _csv_rows(spark, [path], _schema_in_order(header, target, path), multiLine=True)
+    schema = _schema_in_order(header, target, path)
+    scan = with_numbers(_csv_rows(spark, [path], schema, multiLine=True), schema)
     name = path.rstrip("/").rsplit("/", 1)[-1]
     prefix = scan.select("*", F.monotonically_increasing_id().alias("line")).limit(n)
     return _conform(prefix.withColumn("source_file", F.lit(name)), target)

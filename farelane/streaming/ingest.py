@@ -45,11 +45,13 @@ def file_stream(
     folder: str,
     color: str,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    spread: bool = True,
 ) -> DataFrame:
     """Monthly gzip CSV files arriving in ``folder``, with ``source_file``.
 
     A file whose header doesn't name the columns in their order stops the stream,
-    as do numbers that don't parse and lines of the wrong length.
+    as do numbers that don't parse and lines of the wrong length. One task reads a
+    whole gzip file; with ``spread``, others share the rest of the work.
     """
     rows = (
         spark.readStream.schema(as_text(TEXT_SCHEMAS[color]))
@@ -61,7 +63,8 @@ def file_stream(
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(folder)
     )
-    return with_numbers(rows, TEXT_SCHEMAS[color]).withColumn("source_file", F.col("_metadata.file_name"))
+    rows = rows.withColumn("source_file", F.col("_metadata.file_name"))
+    return with_numbers(rows.hint("rebalance") if spread else rows, TEXT_SCHEMAS[color])
 
 
 def sink_schema(color: str) -> T.StructType:
@@ -201,7 +204,7 @@ def daily_trip_counts(
     """
     pickup, _ = time_columns(color)
     days = (
-        file_stream(spark, watch_dir, color, max_files_per_trigger)
+        file_stream(spark, watch_dir, color, max_files_per_trigger, spread=False)
         .select(F.to_date(parse_time_text(pickup)).alias("pickup_date"))
         .filter(F.col("pickup_date").isNotNull())
         .groupBy("pickup_date")
@@ -319,7 +322,7 @@ def first_seen_bases(
     them changed, so a batch without news writes no rows. :func:`read_first_seen` gives the
     present values.
     """
-    stream = file_stream(spark, watch_dir, "fhv", max_files_per_trigger)
+    stream = file_stream(spark, watch_dir, "fhv", max_files_per_trigger, spread=False)
     pickup = F.date_format(parse_time_text("pickup_datetime"), "yyyy-MM-dd HH:mm:ss")
     seen = stream.filter(F.col("affiliated_base_number").isNotNull()).select(
         "affiliated_base_number", F.col("source_file").alias("first_file"), F.coalesce(pickup, F.lit(_NO_TIME)).alias("first_pickup")

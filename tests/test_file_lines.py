@@ -12,6 +12,7 @@ import os
 
 import pytest
 
+from farelane.pipelines import lake
 from farelane.sources.monthly_files import read_header, read_trip_csv
 from farelane.sources.tables import TEXT_SCHEMAS
 
@@ -162,3 +163,19 @@ def test_lines_hold_when_the_number_of_splits_changes(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
     assert sorted((r["line"], int(r["trip_distance"])) for r in rows) == [(i, i) for i in range(5000)]
+
+
+def test_rows_of_a_gzip_file_are_shared_by_tasks(spark, scratch):
+    count, base = 60_000, os.path.join(scratch, "shared")
+    os.makedirs(base)
+    path = _write(base, "yellow_tripdata_2019-01.csv.gz", count)
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        lake.csv_to_lake(spark, path, f"{base}/lake", f"{base}/quarantine", "yellow", 2019, 1)
+        numbered = read_trip_csv(spark, [path], "yellow", with_lines=True)
+    finally:
+        spark.conf.unset(merge)
+    stored = [x for x in os.listdir(lake.month_path(f"{base}/lake", "yellow", 2019, 1)) if x.endswith(".parquet")]
+    assert len(stored) > 1
+    assert numbered.filter("line = trip_distance").count() == count
