@@ -119,6 +119,19 @@ def test_passages_around_a_common_line(documents, prose):
     assert found == {(n + 1, n) for n in range(1, 81, 2)}
 
 
+def test_passage_of_many_whose_first_documents_only_resemble_it(documents, prose):
+    # The first documents have the passage with two words put in, in places of their own: too far from
+    # it to count, though each of its shingles is in most of them.
+    passage, texts = prose(60, 50).split(), []
+    for number in range(6):
+        one, two = 8 + 6 * (number % 3), 26 + 6 * (number % 3)
+        put_in = [*passage[:one], f"x{number}", *passage[one:two], f"y{number}", *passage[two:]]
+        texts.append(f"{prose(600 + number, 60)} {' '.join(put_in)} {prose(700 + number, 60)}")
+    texts += [f"{prose(800 + n, 60)} {' '.join(passage)} {prose(900 + n, 60)}" for n in range(20)]
+    found = {row["doc_id"] for row in repeated_passages(documents(texts)).collect()}
+    assert found == set(range(7, 26))
+
+
 def test_repeated_strings_match_brute_force(spark, documents, prose):
     shared, long = prose(12, 200)[:700], prose(13, 60_000)
     texts = [*ODD_TEXTS, long, shared + "1", "q" * 5 + shared[100:600], "ab" * 900 + shared[: STRING_BYTES - 1], long[250_000:263_000] + "é" * 500, shared[150:560]]
