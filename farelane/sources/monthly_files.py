@@ -152,6 +152,29 @@ def with_numbers(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.withColumns({f.name: _number(f.name, f.dataType) for f in schema.fields if f.dataType != T.StringType()})
 
 
+# No line holds a line break: with breaks as separator and quote, each line is one whole value.
+WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n", "columnPruning": False, "mode": "FAILFAST"}
+
+
+def split_lines(lines: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """CSV lines in column ``text``, with ``source_file``, as text columns named by ``schema``; other columns stay.
+
+    A line with too few or too many values fails with the file's name.
+    """
+    columns = ", ".join(f"`{name}` string" for name in [*schema.fieldNames(), "_broken"])
+    values = F.from_csv(F.col(f"`{text}`"), columns, {"columnNameOfCorruptRecord": "_broken", "columnPruning": "false"})
+    message = F.concat("source_file", F.lit(": malformed line: "), "_values._broken")
+    whole = F.when(F.col("_values._broken").isNull(), F.col("_values")).otherwise(F.raise_error(message))
+    others = [F.col(f"`{c}`") for c in lines.columns if c != text]
+    checked = lines.select(*others, values.alias("_values")).select(*others, whole.alias("_values"))
+    return checked.select(*(F.col(f"_values.`{name}`") for name in schema.fieldNames()), *others)
+
+
+def _csv_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The data lines of CSV files as they are, in column ``_text``. Reading them takes far less time than their values."""
+    return spark.read.options(**WHOLE_LINES).schema("_text string").csv(files).withColumn("source_file", F.col("_metadata.file_name"))
+
+
 def _csv_rows(spark: SparkSession, files: list[str], schema: T.StructType, **options) -> DataFrame:
     # Without column pruning, lines of the wrong length are noticed whatever columns are asked for.
     reader = spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", columnPruning=False, **options)
@@ -174,7 +197,7 @@ def read_trip_csv(
     position of the row among its file's data lines. ``keep`` (with
     ``with_lines``) keeps only matching rows, filtered right after numbering.
     With ``spread``, and always with ``with_lines``, the task that reads a gzip
-    file hands its rows on to others before their numbers are parsed.
+    file hands its lines on to others before they are parsed.
     """
     target = schema or TEXT_SCHEMAS[color]
     paths = list(dict.fromkeys(paths))  # a file listed twice is read once
@@ -185,14 +208,15 @@ def read_trip_csv(
     parts = []
     for header, files in groups.items():
         file_schema = _schema_in_order(header, target, files[0])
-        df = _csv_rows(spark, files, file_schema)
+
+        def parsed(lines: DataFrame, kinds: T.StructType = file_schema) -> DataFrame:
+            return with_numbers(split_lines(spread_rows(lines), "_text", kinds), kinds)
+
         if with_lines:
-            df = with_file_lines(
-                df, path="_file_path", keep=keep, prepare=lambda rows, kinds=file_schema: with_numbers(spread_rows(rows), kinds)
-            )
+            df = with_file_lines(_csv_lines(spark, files), path="_file_path", keep=keep, prepare=parsed)
             df = df.withColumn("source_file", base_name("_file_path")).drop("_file_path")
         else:
-            df = with_numbers(spread_rows(df) if spread else df, file_schema)
+            df = parsed(_csv_lines(spark, files)) if spread else with_numbers(_csv_rows(spark, files, file_schema), file_schema)
         parts.append(_conform(df, target))
     if not parts:
         empty_schema = T.StructType(

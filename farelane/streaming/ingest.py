@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from farelane.functions.keys import file_month, file_year
 from farelane.functions.timestamps import parse_time_text
 from farelane.pipelines.lake import has_invalid_time, lake_schema, parse_times, read_lake, time_columns
-from farelane.sources.monthly_files import as_text, with_numbers
+from farelane.sources.monthly_files import WHOLE_LINES, split_lines, with_numbers
 from farelane.sources.tables import TEXT_SCHEMAS, parsed_schema
 
 # Files count however old they are: the default leaves out those a week older than the newest.
@@ -45,26 +45,26 @@ def file_stream(
     folder: str,
     color: str,
     max_files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
-    spread: bool = True,
 ) -> DataFrame:
     """Monthly gzip CSV files arriving in ``folder``, with ``source_file``.
 
-    A file whose header doesn't name the columns in their order stops the stream,
-    as do numbers that don't parse and lines of the wrong length. One task reads a
-    whole gzip file; with ``spread``, others share the rest of the work.
+    A file whose first line isn't the columns' names in their order stops the stream, as do
+    numbers that don't parse and lines of the wrong length. One task reads the lines of a
+    whole gzip file; others share the rest of the work.
     """
-    rows = (
-        spark.readStream.schema(as_text(TEXT_SCHEMAS[color]))
-        .option("header", True)
+    schema = TEXT_SCHEMAS[color]
+    # The lines are one column, whose name is the header.
+    header = ",".join(schema.fieldNames())
+    lines = (
+        spark.readStream.schema(T.StructType([T.StructField(header, T.StringType(), True)]))
+        .options(**WHOLE_LINES)
         .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("columnPruning", False)
         .option("maxFileAge", MAX_FILE_AGE)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .csv(folder)
+        .withColumn("source_file", F.col("_metadata.file_name"))
     )
-    rows = rows.withColumn("source_file", F.col("_metadata.file_name"))
-    return with_numbers(rows.hint("rebalance") if spread else rows, TEXT_SCHEMAS[color])
+    return with_numbers(split_lines(lines.hint("rebalance"), header, schema), schema)
 
 
 def sink_schema(color: str) -> T.StructType:
@@ -204,7 +204,7 @@ def daily_trip_counts(
     """
     pickup, _ = time_columns(color)
     days = (
-        file_stream(spark, watch_dir, color, max_files_per_trigger, spread=False)
+        file_stream(spark, watch_dir, color, max_files_per_trigger)
         .select(F.to_date(parse_time_text(pickup)).alias("pickup_date"))
         .filter(F.col("pickup_date").isNotNull())
         .groupBy("pickup_date")
@@ -322,7 +322,7 @@ def first_seen_bases(
     them changed, so a batch without news writes no rows. :func:`read_first_seen` gives the
     present values.
     """
-    stream = file_stream(spark, watch_dir, "fhv", max_files_per_trigger, spread=False)
+    stream = file_stream(spark, watch_dir, "fhv", max_files_per_trigger)
     pickup = F.date_format(parse_time_text("pickup_datetime"), "yyyy-MM-dd HH:mm:ss")
     seen = stream.filter(F.col("affiliated_base_number").isNotNull()).select(
         "affiliated_base_number", F.col("source_file").alias("first_file"), F.coalesce(pickup, F.lit(_NO_TIME)).alias("first_pickup")

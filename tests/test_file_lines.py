@@ -179,3 +179,20 @@ def test_rows_of_a_gzip_file_are_shared_by_tasks(spark, scratch):
     stored = [x for x in os.listdir(lake.month_path(f"{base}/lake", "yellow", 2019, 1)) if x.endswith(".parquet")]
     assert len(stored) > 1
     assert numbered.filter("line = trip_distance").count() == count
+
+
+def test_lines_are_handed_on_before_they_are_split(spark, scratch, capsys):
+    folder = os.path.join(scratch, "whole-lines")
+    os.makedirs(folder)
+    path = os.path.join(folder, "yellow_tripdata_2019-01.csv.gz")
+    # Odd flags, made up for the test: quotes, commas and spaces within values.
+    flags = ['"a, b"', ' "c" ', 'd"e', '"f ""g"""', '""', "\0h", "NA"]
+    with gzip.open(path, "wt") as f:
+        f.write("VendorID,store_and_fwd_flag,trip_distance\n" + "".join(f"{n},{flag},{n}.5\n" for n, flag in enumerate(flags)))
+    spread = read_trip_csv(spark, [path], "yellow", spread=True)
+    assert spread.select("store_and_fwd_flag", "trip_distance").exceptAll(
+        read_trip_csv(spark, [path], "yellow").select("store_and_fwd_flag", "trip_distance")
+    ).isEmpty()
+    assert spread.filter("trip_distance = VendorID + 0.5").count() == len(flags)
+    spread.explain()
+    assert "ReadSchema: struct<_text:string>" in capsys.readouterr().out

@@ -170,3 +170,10 @@ def test_stopped_ingest_resumes_without_loss_or_repeats(spark, dirs):
         "yellow_tripdata_2019-02.csv.gz": 2,
         "yellow_tripdata_2019-03.csv.gz": 2,
     }
+
+
+def test_a_file_with_another_header_stops_the_stream(spark, scratch):
+    base = os.path.join(scratch, f"headers-{uuid.uuid4().hex[:8]}")
+    _file(f"{base}/watch", "yellow_tripdata_2019-01.csv.gz", list(reversed(HEADER)), [_row("2019-01-01 10:00:00")])
+    with pytest.raises(Exception, match="yellow_tripdata_2019-01"):
+        ingest.incremental_ingest(spark, f"{base}/watch", f"{base}/sink", f"{base}/checkpoint")
