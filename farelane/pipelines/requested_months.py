@@ -22,8 +22,8 @@ from farelane.sources.url_manifest import fetch_files
 
 LOG = logging.getLogger(__name__)
 
-# Months loaded at the same time; a gzip file keeps one task busy while it is read.
-PARALLEL_LOADS = 4
+# Months loaded at the same time, or as many as there are cores: a gzip file keeps one of them busy while it is read.
+LEAST_PARALLEL_LOADS = 4
 
 
 def load_month_table(spark: SparkSession, path: str, color: str, table: str, quarantine_dir: str) -> None:
@@ -108,6 +108,6 @@ def requests_to_warehouse(
             return key, count, "failed", 0
         return key, count, "loaded", spark.table(table).count()
 
-    with ThreadPoolExecutor(PARALLEL_LOADS) as pool:
+    with ThreadPoolExecutor(max(LEAST_PARALLEL_LOADS, spark.sparkContext.defaultParallelism)) as pool:
         report = list(pool.map(inheritable_thread_target(spark)(load), datasets.collect()))
     return spark.createDataFrame(report, "dataset_key string, request_count bigint, status string, row_count bigint")
