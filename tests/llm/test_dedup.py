@@ -9,9 +9,11 @@ import re
 import numpy as np
 from llm.odd_texts import ODD_TEXTS
 
+from farelane.llm import substring_dedup
 from farelane.llm.components import components
 from farelane.llm.exact_dedup import drop_exact_copies, exact_groups, golomb_decode, golomb_encode
 from farelane.llm.minhash_dedup import drop_near_copies, near_groups
+from farelane.llm.storage import stored
 from farelane.llm.substring_dedup import compact_windows, drop_repeated_passages, repeated_passages, without_ranges
 from farelane.llm.suffix_dedup import STRING_BYTES, without_repeated_strings
 
@@ -132,6 +134,21 @@ def test_passage_of_many_whose_first_documents_only_resemble_it(documents, prose
     assert found == set(range(7, 26))
 
 
+def test_documents_that_share_only_a_short_phrase_are_not_compared_pair_by_pair(documents, prose, monkeypatch):
+    phrase, compared = prose(70, 14), []
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        if purpose == "intervals":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(substring_dedup, "stored", counted)
+    texts = [f"{prose(2000 + n, 60)} {phrase} {prose(3000 + n, 60)}" for n in range(60)]
+    assert repeated_passages(documents(texts)).count() == 0
+    assert len(texts) - 1 <= sum(compared) <= 3 * len(texts)
+
+
 def test_repeated_strings_match_brute_force(spark, documents, prose):
     shared, long = prose(12, 200)[:700], prose(13, 60_000)
     texts = [*ODD_TEXTS, long, shared + "1", "q" * 5 + shared[100:600], "ab" * 900 + shared[: STRING_BYTES - 1], long[250_000:263_000] + "é" * 500, shared[150:560]]
