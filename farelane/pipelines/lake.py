@@ -109,10 +109,13 @@ def write_quarantine(bad: DataFrame, quarantine_dir: str) -> None:
 def quarantine_times(
     spark: SparkSession, paths: Sequence[str], color: str, quarantine_dir: str
 ) -> None:
-    """Write every invalid time value of the files, with its line, to the quarantine."""
-    lines = read_trip_csv(spark, paths, color, with_lines=True, keep=has_invalid_time(color))
-    pickup, dropoff = time_columns(color)
-    write_quarantine(invalid_time_values(lines.select("source_file", "line", pickup, dropoff), color), quarantine_dir)
+    """Write every invalid time value of the files, with its line, to the quarantine.
+
+    Only times are looked at: the files' numbers have been read before.
+    """
+    times = time_columns(color)
+    lines = read_trip_csv(spark, paths, color, with_lines=True, keep=has_invalid_time(color), numbered_columns=times)
+    write_quarantine(invalid_time_values(lines.select("source_file", "line", *times), color), quarantine_dir)
 
 
 def clear_quarantine(spark: SparkSession, paths: Sequence[str], quarantine_dir: str) -> None:

@@ -196,3 +196,14 @@ def test_lines_are_handed_on_before_they_are_split(spark, scratch, capsys):
     assert spread.filter("trip_distance = VendorID + 0.5").count() == len(flags)
     spread.explain()
     assert "ReadSchema: struct<_text:string>" in capsys.readouterr().out
+
+
+def test_numbering_stores_only_the_columns_asked_for(spark, scratch):
+    folder = os.path.join(scratch, "few-columns")
+    os.makedirs(folder)
+    path = _write(folder, "yellow_tripdata_2019-02.csv.gz", 100)
+    numbered = read_trip_csv(spark, [path], "yellow", with_lines=True, numbered_columns=["tpep_pickup_datetime"])
+    stored = spark.read.parquet(*numbered.inputFiles()).columns
+    assert "tpep_pickup_datetime" in stored and "trip_distance" not in stored
+    rows = numbered.select("line", "tpep_pickup_datetime", "trip_distance").collect()
+    assert sorted(map(tuple, rows)) == [(i, f"2019-01-01 00:{i % 60:02d}:00", None) for i in range(100)]
