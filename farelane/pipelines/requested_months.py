@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.keys import dataset_key
-from farelane.pipelines.lake import clear_quarantine, has_invalid_time, parse_times, quarantine_times
+from farelane.pipelines.lake import clear_quarantine, quarantine_times, with_parsed_times
 from farelane.pipelines.warehouse import month_table_name
 from farelane.plans.requests import expand_load_requests
 from farelane.sinks.tables import OtherColumnsError, stage_rows, switch_table
@@ -33,8 +33,9 @@ def load_month_table(spark: SparkSession, path: str, color: str, table: str, qua
     last, so a file that can't be read to its end leaves it as it was.
     """
     bad = Observation("bad_time_rows")
-    raw = read_trip_csv(spark, [path], color, spread=True).observe(bad, F.count_if(has_invalid_time(color)).alias("rows"))
-    rows = parse_times(raw.filter(~has_invalid_time(color)), color).select(*parsed_schema(color).fieldNames())
+    timed = with_parsed_times(read_trip_csv(spark, [path], color, spread=True), color)
+    timed = timed.observe(bad, F.count_if("invalid_time").alias("rows"))
+    rows = timed.filter(~F.col("invalid_time")).select(*parsed_schema(color).fieldNames())
     folder = stage_rows(rows, table)
     if bad.get.get("rows"):
         quarantine_times(spark, [path], color, quarantine_dir)

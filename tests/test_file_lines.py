@@ -207,3 +207,17 @@ def test_numbering_stores_only_the_columns_asked_for(spark, scratch):
     assert "tpep_pickup_datetime" in stored and "trip_distance" not in stored
     rows = numbered.select("line", "tpep_pickup_datetime", "trip_distance").collect()
     assert sorted(map(tuple, rows)) == [(i, f"2019-01-01 00:{i % 60:02d}:00", None) for i in range(100)]
+
+
+def test_a_backfill_counts_each_month_and_quarantines_its_bad_times(spark, scratch):
+    base = os.path.join(scratch, "counted")
+    os.makedirs(base)
+    sizes = {month: 10 * month for month in range(1, 13)}
+    paths = [_write(base, f"yellow_tripdata_2019-{month:02d}.csv.gz", n) for month, n in sizes.items()]
+    for month in (3, 11):  # a time that no clock shows, made up for the test
+        with gzip.open(paths[month - 1], "at") as f:
+            f.write(_line(1).replace("00:01:00", "25:61:00") + "\n")
+    written = lake.backfill_months(spark, paths, f"{base}/lake", f"{base}/quarantine", "yellow", 2019, sizes)
+    assert written.rows_per_month == sizes
+    bad = lake.read_quarantine(spark, f"{base}/quarantine").select("source_file", "line").collect()
+    assert sorted(map(tuple, bad)) == [("yellow_tripdata_2019-03.csv.gz", 30), ("yellow_tripdata_2019-11.csv.gz", 110)]
